@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packshift.functions.numeric import narrow
@@ -87,16 +87,28 @@ def apply_rules(
     return with_calc.withColumn("quantity", quantity).withColumn("pack_rule", rule)
 
 
-def to_transfer_rows(rounded: DataFrame, from_whs, to_whs, policy: Policy = Policy()) -> DataFrame:
-    """Keep lines with a factor and a positive quantity, in transfer-row form."""
+def to_transfer_rows(
+    rounded: DataFrame,
+    from_whs: Column | str,
+    to_whs: Column | str,
+    policy: Policy = Policy(),
+    keep: list[str] = (),
+) -> DataFrame:
+    """Keep lines with a factor and a positive quantity, in transfer-row form.
+
+    ``from_whs`` and ``to_whs`` are warehouse codes or columns; ``keep`` lists
+    extra leading columns to carry along (such as target_date).
+    """
+    from_col = F.lit(from_whs) if isinstance(from_whs, str) else from_whs
+    to_col = F.lit(to_whs) if isinstance(to_whs, str) else to_whs
     return rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0)).select(
-        *[c for c in rounded.columns if c in ("target_date", "run_from", "run_to")],
+        *keep,
         "doc_entry",
         "line_num",
         "item_code",
         "quantity",
-        (from_whs if not isinstance(from_whs, str) else F.lit(from_whs)).alias("from_whs"),
-        (to_whs if not isinstance(to_whs, str) else F.lit(to_whs)).alias("to_whs"),
+        from_col.alias("from_whs"),
+        to_col.alias("to_whs"),
         narrow(F.col("received_qty"), 19, 2, policy.narrowing).alias("received_qty"),
         F.col("factor").alias("factor_used"),
     )
@@ -139,4 +151,6 @@ def transfer_rows_all_dates(
     destination = policy.destination_whs if destination is None else destination
     lines = receipt_lines(tables, None, source).withColumnRenamed("create_date", "target_date")
     rounded = apply_rules(lines, tables, policy)
-    return to_transfer_rows(rounded, source, destination, policy).select("target_date", *TRANSFER_COLUMNS)
+    return to_transfer_rows(rounded, source, destination, policy, keep=["target_date"]).select(
+        "target_date", *TRANSFER_COLUMNS
+    )
