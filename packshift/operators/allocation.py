@@ -59,23 +59,28 @@ def choose_factor(override: Column, markup: Column, policy: Policy = Policy()) -
 
 
 def item_profile(tables: Tables, policy: Policy = Policy(), sizes: LookupSizes = LookupSizes()) -> DataFrame:
-    """One row per item that has a group: override, markup, factor and packs.
+    """One row per item: override, markup, factor, packs and whether its group exists.
 
-    Items whose group is missing are absent, so their lines drop out of the
-    transfer even with a positive override.
+    ``factor`` is the override when above 0, else the group markup (NULL as
+    0); it is NULL when the group is missing and the override is not above 0.
+    Items without a group never transfer (``group_found`` is false), even with
+    a positive override; the transfer path filters them out.
     """
     items = tables.item.select("item_code", "group_code", "override_pct")
     groups = tables.item_group.select(
-        "group_code", F.coalesce(F.col("markup_pct"), F.lit(0).cast(MEASURE)).alias("markup_pct")
+        "group_code", F.coalesce(F.col("markup_pct"), F.lit(0).cast(MEASURE)).alias("markup_pct"), F.lit(True).alias("group_found")
     )
-    grouped = join_small(items, groups, "group_code", broadcastable=sizes.item_group)
+    grouped = join_small(items, groups, "group_code", "left", broadcastable=sizes.item_group)
     packs = pack_sizes(tables.item_uom, tables.uom, tables.uom_conversion, policy, sizes.uom, sizes.uom_conversion)
+    found = F.coalesce(F.col("group_found"), F.lit(False))
+    factor = choose_factor(F.col("override_pct"), F.col("markup_pct"), policy)
     return grouped.join(packs, "item_code", "left").select(
         "item_code",
         "group_code",
         "override_pct",
         "markup_pct",
-        choose_factor(F.col("override_pct"), F.col("markup_pct"), policy).alias("factor"),
+        found.alias("group_found"),
+        F.when(found | (F.col("override_pct") > 0), factor).alias("factor"),
         F.coalesce(F.col("inner_pack"), F.lit(1)).alias("inner_pack"),
         F.coalesce(F.col("outer_pack"), F.lit(1)).alias("outer_pack"),
     )

@@ -58,7 +58,7 @@ def distinct_runs(resolved: DataFrame) -> DataFrame:
     )
 
 
-def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True) -> DataFrame:
+def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True, header_cols: list[str] = ()) -> DataFrame:
     """Receipt lines covered by each run: received at its source warehouse on
     receipts entered on its date. A line covered by two runs (two destinations)
     appears once per run.
@@ -71,7 +71,11 @@ def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True) -> DataF
     days = keys.select(F.col("target_date").alias("create_date")).distinct()
     sources = keys.select(F.col("from_whs").alias("whs_code")).distinct()
     header = join_small(
-        tables.receipt_header.select("doc_entry", "create_date"), days, "create_date", "left_semi", runs_small
+        tables.receipt_header.select("doc_entry", "create_date", *header_cols),
+        days,
+        "create_date",
+        "left_semi",
+        runs_small,
     )
     lines = join_small(
         tables.receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code"),
@@ -92,6 +96,7 @@ def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True) -> DataF
         "line_num",
         "item_code",
         "quantity",
+        *header_cols,
     )
 
 

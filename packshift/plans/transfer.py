@@ -45,20 +45,28 @@ def _as_date(day: dt.date | str):
     return F.lit(str(day)).cast("date")
 
 
-def receipt_lines(tables: Tables, day: dt.date | str | None = None, source: str | None = None) -> DataFrame:
+def receipt_lines(
+    tables: Tables,
+    day: dt.date | str | None = None,
+    source: str | None = None,
+    header_cols: list[str] = (),
+    how: str = "inner",
+) -> DataFrame:
     """Receipt lines joined to their receipt header (lines without one drop out).
 
     ``day`` keeps receipts created that day and ``source`` lines received at
     that warehouse (exact match: case and spaces matter); both filters reach
-    the Parquet scans.
+    the Parquet scans. ``header_cols`` carries more header columns along;
+    ``how="left"`` keeps lines whose header is missing (with NULL header
+    columns), for reports about them.
     """
-    header = tables.receipt_header.select("doc_entry", "create_date")
+    header = tables.receipt_header.select("doc_entry", "create_date", *header_cols)
     if day is not None:
         header = header.where(F.col("create_date") == _as_date(day))
     lines = tables.receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code")
     if source is not None:
         lines = lines.where(F.col("whs_code") == F.lit(source))
-    return lines.join(header, "doc_entry")
+    return lines.join(header, "doc_entry", how)
 
 
 def apply_rules(
@@ -66,19 +74,32 @@ def apply_rules(
     tables: Tables,
     policy: Policy = Policy(),
     sizes: LookupSizes | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Attach the item profile and evaluate every rule on each line.
 
     Adds override_pct, markup_pct, factor, received_qty (six decimals, NULL as
-    0), calc_qty, inner_pack, outer_pack, quantity and pack_rule. No row is
-    filtered here except lines whose item or group is missing; callers keep
+    0), calc_qty, inner_pack, outer_pack, quantity and pack_rule. Lines whose
+    item or group is missing drop out, unless ``keep_unmatched`` keeps them
+    with ``item_found`` and ``group_found`` flags for reports. Callers keep
     ``factor > 0`` and ``quantity > 0`` as their query requires.
     """
     sizes = sizes or lookup_sizes(tables, policy)
-    profile = item_profile(tables, policy, sizes)
+    profile = item_profile(tables, policy, sizes).withColumn("item_found", F.lit(True))
+    if not keep_unmatched:
+        profile = profile.where("group_found")
     joined = join_lookup(
-        lines, profile, "item_code", broadcastable=sizes.item, salt_buckets=policy.salt_buckets
+        lines,
+        profile,
+        "item_code",
+        broadcastable=sizes.item,
+        salt_buckets=policy.salt_buckets,
+        how="left" if keep_unmatched else "inner",
     )
+    if keep_unmatched:
+        joined = joined.withColumn("item_found", F.coalesce(F.col("item_found"), F.lit(False))).withColumn(
+            "group_found", F.coalesce(F.col("group_found"), F.lit(False))
+        )
     received, calc = allocated(F.col("quantity"), F.col("factor"), policy)
     with_calc = joined.withColumn("received_qty", received).withColumn(
         "calc_qty", F.when(F.col("factor") > 0, calc)

@@ -167,3 +167,13 @@ DELIVERY = _schema(
     ("accepted", BooleanType()),
     ("message", StringType()),
 )
+
+# Job report: one row per production run and job start, with what it did.
+REPORT = _schema(
+    ("target_date", DateType()),
+    ("from_whs", StringType()),
+    ("to_whs", StringType()),
+    ("action", StringType()),
+    ("line_count", LongType()),
+    ("batch_id", StringType()),
+)
