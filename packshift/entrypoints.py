@@ -410,9 +410,9 @@ def streaming_transfer_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_transfer_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly incremental runs by export time; the table after the last run."""
+    """Quarterly incremental runs by export time; the table after the last run."""
     ensure_shared_dir(spark)
     root = fresh_dir(spark, "incremental")
     tables = load_tables(spark, folder)
-    cutoffs = incremental.monthly_cutoffs(tables.receipt_header)
+    cutoffs = incremental.period_cutoffs(tables.receipt_header, months=3)
     return incremental.run_all(spark, tables, cutoffs, root, POLICY)

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packshift.operators.allocation import lookup_sizes
+from packshift.operators.allocation import LookupSizes, lookup_sizes
 from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
@@ -27,9 +27,9 @@ from packshift.sources.tables import Tables
 STATE_SCHEMA = "run INT, cutoff TIMESTAMP"
 
 
-def monthly_cutoffs(receipt_header: DataFrame) -> list[datetime]:
-    """First instants of each month after the earliest export, through the
-    first month start after the latest export, so the last run covers all.
+def period_cutoffs(receipt_header: DataFrame, months: int = 1) -> list[datetime]:
+    """Month starts every ``months`` months after the earliest export, through
+    the first one after the latest export, so the last run covers all.
 
     Instants are naive datetimes in the Python process's clock, the same
     convention PySpark uses to collect and to pass timestamp literals.
@@ -41,7 +41,8 @@ def monthly_cutoffs(receipt_header: DataFrame) -> list[datetime]:
     year, month = bounds["lo"].year, bounds["lo"].month
     cutoffs: list[datetime] = []
     while not cutoffs or cutoffs[-1] <= hi:
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+        index = year * 12 + (month - 1) + months
+        year, month = index // 12, index % 12 + 1
         cutoffs.append(datetime(year, month, 1))
     return cutoffs
 
@@ -55,7 +56,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def rows_exported_between(
-    tables: Tables, after: datetime | None, upto: datetime, policy: Policy = Policy()
+    tables: Tables,
+    after: datetime | None,
+    upto: datetime,
+    policy: Policy = Policy(),
+    sizes: LookupSizes | None = None,
 ) -> DataFrame:
     """Transfer rows (all days, default route) of receipts exported in (after, upto]."""
     header = tables.receipt_header.select("doc_entry", "create_date", "exported_at")
@@ -66,28 +71,56 @@ def rows_exported_between(
     lines = tables.receipt_line.where(F.col("whs_code") == F.lit(policy.source_whs)).select(
         "doc_entry", "line_num", "item_code", "quantity"
     )
-    rounded = apply_rules(lines.join(header, "doc_entry"), tables, policy, lookup_sizes(tables, policy))
+    rounded = apply_rules(lines.join(header, "doc_entry"), tables, policy, sizes or lookup_sizes(tables, policy))
     return to_transfer_rows(rounded, policy.source_whs, policy.destination_whs, policy, keep=["target_date"]).select(
         "target_date", *TRANSFER_COLUMNS
     )
 
 
 def run_once(
-    spark: SparkSession, tables: Tables, cutoffs: list[datetime], k: int, root: str, policy: Policy = Policy()
+    spark: SparkSession,
+    tables: Tables,
+    cutoffs: list[datetime],
+    k: int,
+    root: str,
+    policy: Policy = Policy(),
+    sizes: LookupSizes | None = None,
 ) -> bool:
     """Run number ``k`` (1-based) over ``cutoffs``; False when it had already finished."""
-    rows_path, state_path = f"{root}/rows", f"{root}/state"
-    done = _read(spark, state_path, STATE_SCHEMA).where(F.col("run") == k).limit(1).count() > 0
-    if done:
+    finished, written = finished_runs(spark, root)
+    if k in finished:
         return False
-    written = _read(spark, rows_path, "new_in_run INT").where(F.col("new_in_run") == k).limit(1).count() > 0
-    if not written:
+    _run(spark, tables, cutoffs, k, root, policy, sizes, k in written)
+    return True
+
+
+def _run(
+    spark: SparkSession,
+    tables: Tables,
+    cutoffs: list[datetime],
+    k: int,
+    root: str,
+    policy: Policy,
+    sizes: LookupSizes | None,
+    rows_stored: bool,
+) -> None:
+    if not rows_stored:
         after = cutoffs[k - 2] if k > 1 else None
-        rows = rows_exported_between(tables, after, cutoffs[k - 1], policy)
-        rows.withColumn("new_in_run", F.lit(k)).write.mode("append").parquet(rows_path)
+        rows = rows_exported_between(tables, after, cutoffs[k - 1], policy, sizes)
+        rows.withColumn("new_in_run", F.lit(k)).write.mode("append").parquet(f"{root}/rows")
     state = spark.createDataFrame([(k,)], "run INT").withColumn("cutoff", F.lit(cutoffs[k - 1]))
-    state.write.mode("append").parquet(state_path)
-    return True
+    state.write.mode("append").parquet(f"{root}/state")
+
+
+def finished_runs(spark: SparkSession, root: str) -> tuple[set[int], set[int]]:
+    """(runs recorded in the state table, runs whose rows are stored)."""
+    done = _read(spark, f"{root}/state", STATE_SCHEMA).select("run").distinct()
+    stored = _read(spark, f"{root}/rows", "new_in_run INT").select(F.col("new_in_run").alias("run")).distinct()
+    tagged = done.select("run", F.lit(True).alias("finished")).unionByName(
+        stored.select("run", F.lit(False).alias("finished"))
+    )
+    rows = tagged.collect()
+    return {r["run"] for r in rows if r["finished"]}, {r["run"] for r in rows if not r["finished"]}
 
 
 def last_cutoff(spark: SparkSession, root: str) -> DataFrame:
@@ -100,6 +133,9 @@ def run_all(
     spark: SparkSession, tables: Tables, cutoffs: list[datetime], root: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Run every cut-off in order (skipping finished runs); return the table."""
+    sizes = lookup_sizes(tables, policy)
+    finished, written = finished_runs(spark, root)
     for k in range(1, len(cutoffs) + 1):
-        run_once(spark, tables, cutoffs, k, root, policy)
+        if k not in finished:
+            _run(spark, tables, cutoffs, k, root, policy, sizes, k in written)
     return spark.read.parquet(f"{root}/rows")

@@ -27,6 +27,16 @@ from packshift.sources.tables import Tables, load_tables, table_path
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``, whether it is one file or a folder.
+
+    A file stream source needs a folder or a glob; bracketing the last
+    character turns a plain path into a glob without widening what it matches.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def receipt_streams(
     spark: SparkSession, header_path: str, line_path: str, files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +46,7 @@ def receipt_streams(
         reader = spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(path)
+        return reader.parquet(exact_glob(path))
 
     return read(header_path, RECEIPT_HEADER), read(line_path, RECEIPT_LINE)
 
