@@ -5,9 +5,10 @@ over the whole group: one day or one run may hold millions of lines, and a
 plain ``row_number().over(partitionBy(day))`` would sort them all in one task.
 Instead the ordering is cut into buckets along a leading prefix of the sort
 key (for example blocks of consecutive receipt keys). Bucket sizes are counted
-(a small, map-side combined aggregate), turned into starting offsets by a
-running sum over the counts, and each row's number is its bucket's offset plus
-its rank inside the bucket. Every window therefore spans one bucket only.
+and ranked inside one shuffle of the rows, the sizes are turned into starting
+offsets by a running sum over the (small) table of bucket sizes, and each
+row's number is its bucket's offset plus its rank inside the bucket. Every
+window over rows therefore spans one bucket only.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from packshift.policy import Policy
 _BUCKET = "_bucket"
 _OFFSET = "_offset"
 _COUNT = "_count"
+_RANK = "_rank"
 
 
 def case_free(col: Column) -> Column:
@@ -47,14 +49,18 @@ def number_rows(
     every order column get consecutive numbers in an unspecified order.
     """
     keyed = df.withColumn(_BUCKET, F.struct(*[c.alias(f"b{i}") for i, c in enumerate(bucket_cols)]))
-    counts = keyed.groupBy(*group_cols, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *group_cols, _BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET)
+    bucket = [*group_cols, _BUCKET]
+    ranked = keyed.withColumn(_RANK, F.row_number().over(Window.partitionBy(*bucket).orderBy(*order_cols))).withColumn(
+        _COUNT, F.count(F.lit(1)).over(Window.partitionBy(*bucket))
     )
-    placed = keyed.join(offsets, [*group_cols, _BUCKET])
-    in_bucket = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
-    return placed.withColumn(name, F.col(_OFFSET) + F.row_number().over(in_bucket) - 1).drop(_BUCKET, _OFFSET)
+    # Sizes come from the ranked rows themselves: they are already
+    # partitioned by bucket, so this aggregate and the join below reuse the
+    # one shuffle of the rows instead of computing the input twice.
+    sizes = ranked.groupBy(*bucket).agg(F.max(_COUNT).alias(_COUNT))
+    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*bucket, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET))
+    placed = ranked.join(offsets, bucket)
+    return placed.withColumn(name, F.col(_OFFSET) + F.col(_RANK) - 1).drop(_BUCKET, _OFFSET, _RANK, _COUNT)
 
 
 def source_order(policy: Policy = Policy()) -> tuple[list[Column], list[Column]]:

@@ -61,3 +61,36 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str) -> int:
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
     return sum(got.values())
+
+
+def make_tables(spark, **rows_by_table):
+    """Tables built from small lists of dicts; missing columns are NULL."""
+    from packshift.schemas import INPUT_SCHEMAS
+    from packshift.sources.tables import tables_from_frames
+
+    frames = {}
+    for name, schema in INPUT_SCHEMAS.items():
+        rows = rows_by_table.get(name, [])
+        data = [tuple(_coerce(row.get(f.name), f.dataType) for f in schema.fields) for row in rows]
+        frames[name] = spark.createDataFrame(data, schema)
+    return tables_from_frames(frames)
+
+
+def make_frame(spark, schema, rows):
+    return spark.createDataFrame(
+        [tuple(_coerce(row.get(f.name), f.dataType) for f in schema.fields) for row in rows], schema
+    )
+
+
+def _coerce(value, dtype):
+    from pyspark.sql.types import DateType, DecimalType, TimestampType
+
+    if value is None:
+        return None
+    if isinstance(dtype, DecimalType):
+        return Decimal(str(value))
+    if isinstance(dtype, DateType) and isinstance(value, str):
+        return date.fromisoformat(value)
+    if isinstance(dtype, TimestampType) and isinstance(value, str):
+        return datetime.fromisoformat(value)
+    return value
