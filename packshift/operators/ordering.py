@@ -6,9 +6,10 @@ plain ``row_number().over(partitionBy(day))`` would sort them all in one task.
 Instead the ordering is cut into buckets along a leading prefix of the sort
 key (for example blocks of consecutive receipt keys). Bucket sizes are counted
 and ranked inside one shuffle of the rows, the sizes are turned into starting
-offsets by a running sum over the (small) table of bucket sizes, and each
-row's number is its bucket's offset plus its rank inside the bucket. Every
-window over rows therefore spans one bucket only.
+offsets by a running sum over the table of bucket sizes (itself split into key
+ranges, see ``prefix_offsets``), and each row's number is its bucket's offset
+plus its rank inside the bucket. Every window spans one bucket or one key
+range only.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ _BUCKET = "_bucket"
 _OFFSET = "_offset"
 _COUNT = "_count"
 _RANK = "_rank"
+_RANGE = "_range"
+_LOCAL = "_local"
+_TOTAL = "_total"
+_START = "_start"
 
 
 def case_free(col: Column) -> Column:
@@ -40,6 +45,7 @@ def number_rows(
     order_cols: list[Column],
     bucket_cols: list[Column],
     name: str = "position",
+    offset_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``name`` (BIGINT): the 0-based position of each row inside its group.
 
@@ -47,6 +53,11 @@ def number_rows(
     of a leading prefix of it: ordering by the buckets and then by
     ``order_cols`` has to equal ordering by ``order_cols``. Rows that tie on
     every order column get consecutive numbers in an unspecified order.
+
+    The bucket sizes become offsets by one running sum per group, or, with
+    ``offset_ranges``, by ``prefix_offsets`` over that many key ranges; the
+    latter costs a sampling pass but never holds a group's size table in one
+    task, for groups as large as a whole day.
     """
     keyed = df.withColumn(_BUCKET, F.struct(*[c.alias(f"b{i}") for i, c in enumerate(bucket_cols)]))
     bucket = [*group_cols, _BUCKET]
@@ -57,12 +68,34 @@ def number_rows(
     # partitioned by bucket, so this aggregate and the join below reuse the
     # one shuffle of the rows instead of computing the input twice.
     sizes = ranked.groupBy(*bucket).agg(F.max(_COUNT).alias(_COUNT))
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET))
+    if offset_ranges:
+        offsets = prefix_offsets(sizes, group_cols, _BUCKET, _COUNT, offset_ranges)
+    else:
+        before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*bucket, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET))
     placed = ranked.join(offsets, bucket)
     return placed.withColumn(name, F.col(_OFFSET) + F.col(_RANK) - 1).drop(_BUCKET, _OFFSET, _RANK, _COUNT)
 
 
+def prefix_offsets(sizes: DataFrame, group_cols: list[str], key: str, count: str, ranges: int) -> DataFrame:
+    """Exclusive running sum of ``count`` per group in ``key`` order, as _offset.
+
+    The size table can still be long (one row per bucket), so it is split
+    into ``ranges`` contiguous key ranges: each range is summed on its own,
+    the range totals (at most ``ranges`` rows per group) are summed in range
+    order, and the two sums are added. No task ever holds a whole group.
+    """
+    ranged = sizes.repartitionByRange(ranges, *group_cols, key).withColumn(_RANGE, F.spark_partition_id())
+    within = Window.partitionBy(*group_cols, _RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(count).over(within), F.lit(0)))
+    totals = ranged.groupBy(*group_cols, _RANGE).agg(F.sum(count).alias(_TOTAL))
+    earlier = Window.partitionBy(*group_cols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*group_cols, _RANGE, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_START))
+    return local.join(starts, [*group_cols, _RANGE]).select(
+        *group_cols, key, (F.col(_START) + F.col(_LOCAL)).cast("long").alias(_OFFSET)
+    )
+
+
 def source_order(policy: Policy = Policy()) -> tuple[list[Column], list[Column]]:
     """(order, buckets) of source order: receipt, line number, item code."""
     order = [F.col("doc_entry"), F.col("line_num"), F.col("item_code")]
@@ -80,13 +113,17 @@ def request_order(policy: Policy = Policy()) -> tuple[list[Column], list[Column]
     return order, [to_key, item_key, doc_block(F.col("doc_entry"), policy)]
 
 
-def sort_source_order(rows: DataFrame, group_cols: list[str], policy: Policy = Policy()) -> DataFrame:
-    """Number transfer rows per group in source order, as ``position``."""
+def sort_source_order(
+    rows: DataFrame, group_cols: list[str], policy: Policy = Policy(), offset_ranges: int | None = 64
+) -> DataFrame:
+    """Number transfer rows per group (such as a whole day) in source order."""
     order, buckets = source_order(policy)
-    return number_rows(rows, group_cols, order, buckets, "position")
+    return number_rows(rows, group_cols, order, buckets, "position", offset_ranges)
 
 
-def sort_request_order(rows: DataFrame, group_cols: list[str], policy: Policy = Policy()) -> DataFrame:
-    """Number transfer rows per group in request order, as ``position``."""
+def sort_request_order(
+    rows: DataFrame, group_cols: list[str], policy: Policy = Policy(), offset_ranges: int | None = 64
+) -> DataFrame:
+    """Number transfer rows per group (such as a whole day) in request order."""
     order, buckets = request_order(policy)
-    return number_rows(rows, group_cols, order, buckets, "position")
+    return number_rows(rows, group_cols, order, buckets, "position", offset_ranges)

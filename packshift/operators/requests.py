@@ -23,7 +23,9 @@ def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Numbered request lines per run, from transfer rows of many runs.
 
     Lines with quantity <= 0 never appear and take no number; copies of a
-    line are separate lines with consecutive numbers.
+    line are separate lines with consecutive numbers. A run's lines all end
+    up in one request document, so its table of block sizes is summed in
+    one pass per run rather than split by key ranges.
     """
     order, buckets = request_order(policy)
     kept = rows.where(F.col("quantity") > 0)

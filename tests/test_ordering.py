@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,8 @@ def test_requests_hold_lines_in_order_and_skip_non_positive(spark):
     assert requests[0].Comments == "tag"
 
 
-def test_bucketed_numbering_equals_a_plain_window(spark):
+@pytest.mark.parametrize("ranges", [None, 1, 5])
+def test_bucketed_numbering_equals_a_plain_window(spark, ranges):
     rng = random.Random(7)
     import datetime as dt
 
@@ -66,7 +68,7 @@ def test_bucketed_numbering_equals_a_plain_window(spark):
     df = rows(spark, data)
     for order_of in (source_order, request_order):
         order, buckets = order_of(Policy(number_bucket_docs=16))
-        numbered = number_rows(df, ["target_date"], order, buckets, "position")
+        numbered = number_rows(df, ["target_date"], order, buckets, "position", offset_ranges=ranges)
         plain = df.withColumn("expected", F.row_number().over(Window.partitionBy("target_date").orderBy(*order)) - 1)
         key = ["target_date", "doc_entry", "line_num", "item_code", "to_whs", "quantity"]
         got = sorted(tuple(r) for r in numbered.select(*key, "position").collect())
