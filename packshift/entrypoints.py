@@ -399,6 +399,14 @@ def item_transfer_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.item_transfer_totals(_backfill(spark, folder))
 
 
+def daily_transfer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receipt day on route 999 to 221: receipts, lines, items and units."""
+    return reports.daily_transfer_summary(_backfill(spark, folder))
+
+
+supplier_transfer_share = _report("supplier_transfer_share")
+
+
 # Continuous and incremental ------------------------------------------------
 
 

@@ -100,16 +100,17 @@ def receipt_line_issues(
 ) -> DataFrame:
     """One row per kind of issue with the number of receipt lines having it.
 
-    Issues are counted independently (a line may count under several). Copies
-    are counted by grouping identical rows (all columns), pre-aggregated in
-    each task before the shuffle.
+    Issues are counted independently (a line may count under several). The
+    extract guarantees that lines equal in (doc_entry, line_num) are exact
+    copies, so copies are counted by grouping on those two keys only: the
+    shuffle carries keys and counts, pre-aggregated in each task, instead of
+    whole lines with their free text.
     """
     flags = _issue_flags()
     flagged = _flag_lines(tables, policy, item_small, group_small)
     counts = flagged.agg(*[F.count_if(cond).alias(name) for name, cond in flags.items()])
-    line_cols = [f.name for f in RECEIPT_LINE.fields]
     repeated = (
-        tables.receipt_line.groupBy(*line_cols)
+        tables.receipt_line.groupBy("doc_entry", "line_num")
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("rows"))
         .select(F.lit("repeated_row").alias("issue"), "rows")

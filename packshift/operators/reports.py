@@ -267,3 +267,30 @@ def late_receipts(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFra
         F.count(F.lit(1)).cast("long").alias("late_lines"),
         F.sum("quantity").cast("decimal(38,2)").alias("late_quantity"),
     )
+
+
+def daily_transfer_summary(rows: DataFrame) -> DataFrame:
+    """Per receipt day: receipts, lines, items, received and transferred units."""
+    return rows.groupBy("target_date").agg(
+        F.count_distinct("doc_entry").cast("long").alias("receipts"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_distinct("item_code").cast("long").alias("items"),
+        F.sum("received_qty").cast("decimal(38,2)").alias("received_units"),
+        F.sum("quantity").cast("decimal(38,2)").alias("transfer_units"),
+    )
+
+
+def supplier_transfer_share(tables: Tables, source: str, policy: Policy, sizes: LookupSizes) -> DataFrame:
+    """Per supplier: lines and units received at ``source`` and how much of it
+    the transfer sends on. Suppliers are heavily skewed; every sum is
+    combined per task before the shuffle, so the largest supplier costs one
+    row per task."""
+    lines = receipt_lines(tables, None, source, header_cols=["card_code"])
+    rounded = apply_rules(lines, tables, policy, sizes, keep_unmatched=True)
+    moved = F.col("group_found") & F.coalesce(F.col("factor") > 0, F.lit(False)) & (F.col("quantity") > 0)
+    return rounded.groupBy("card_code").agg(
+        F.count(F.lit(1)).cast("long").alias("received_lines"),
+        F.count_if(moved).cast("long").alias("transfer_lines"),
+        F.sum("received_qty").cast("decimal(38,6)").alias("received_units"),
+        F.coalesce(F.sum(F.when(moved, F.col("quantity"))), F.lit(0)).cast("decimal(38,2)").alias("transfer_units"),
+    )

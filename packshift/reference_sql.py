@@ -33,7 +33,7 @@ def _rule_stages(narrowing: str = "truncate", zero_override: str = "fallback") -
     return f"""
 WITH lines AS (
     SELECT l.doc_entry, l.line_num, l.item_code, l.whs_code, l.quantity,
-           h.create_date, h.canceled, h.doc_status, h.exported_at,
+           h.create_date, h.canceled, h.doc_status, h.exported_at, h.card_code,
            CAST(COALESCE(l.quantity, 0) * 1000000 AS HUGEINT) AS q_m
     FROM receipt_line l
     JOIN receipt_header h ON h.doc_entry = l.doc_entry
@@ -90,7 +90,7 @@ transfer AS (
            '{SOURCE}' AS from_whs, '{DESTINATION}' AS to_whs,
            received_2dp AS received_qty,
            CAST(factor AS DECIMAL(19, 6)) AS factor_used,
-           override_pct, markup_pct, canceled, doc_status, received_6dp
+           override_pct, markup_pct, canceled, doc_status, received_6dp, card_code
     FROM rounded
     WHERE whs_code = '{SOURCE}' AND qty > 0
 )
@@ -384,6 +384,30 @@ UNION ALL SELECT 'uom', COUNT(*), COUNT(*) FILTER (WHERE uom_entry IS NULL) FROM
 UNION ALL SELECT 'uom_conversion', COUNT(*), COUNT(*) FILTER (WHERE ugp_entry IS NULL) FROM uom_conversion
 """
 
+DAILY_TRANSFER_SUMMARY = RULE_STAGES + """
+SELECT target_date, COUNT(DISTINCT doc_entry) AS receipts, COUNT(*) AS lines, COUNT(DISTINCT item_code) AS items,
+       CAST(SUM(received_qty) AS DECIMAL(38, 2)) AS received_units,
+       CAST(SUM(quantity) AS DECIMAL(38, 2)) AS transfer_units
+FROM transfer
+GROUP BY target_date
+"""
+
+SUPPLIER_TRANSFER_SHARE = RULE_STAGES + f"""
+, received AS (
+    SELECT card_code, COUNT(*) AS received_lines,
+           CAST(SUM(CAST(COALESCE(quantity, 0) AS DECIMAL(19, 6))) AS DECIMAL(38, 6)) AS received_units
+    FROM lines l
+    WHERE whs_code = '{SOURCE}'
+    GROUP BY card_code
+), sent AS (
+    SELECT card_code, COUNT(*) AS transfer_lines, SUM(quantity) AS transfer_units FROM transfer GROUP BY card_code
+)
+SELECT r.card_code, r.received_lines, COALESCE(s.transfer_lines, 0) AS transfer_lines, r.received_units,
+       CAST(COALESCE(s.transfer_units, 0) AS DECIMAL(38, 2)) AS transfer_units
+FROM received r
+LEFT JOIN sent s ON s.card_code IS NOT DISTINCT FROM r.card_code
+"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "transfer_rows": TRANSFER_ROWS,
@@ -415,4 +439,6 @@ BY_JOB = {
     "validate_receipt_lines": VALIDATE_RECEIPT_LINES,
     "receipt_line_issues": RECEIPT_LINE_ISSUES,
     "source_table_load": SOURCE_TABLE_LOAD,
+    "daily_transfer_summary": DAILY_TRANSFER_SUMMARY,
+    "supplier_transfer_share": SUPPLIER_TRANSFER_SHARE,
 }
