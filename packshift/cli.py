@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from packshift.plans.job import choose_mode, run_job
 from packshift.policy import Policy
-from packshift.session import build_session, shared_dir
+from packshift.session import build_session, ensure_shared_dir
 from packshift.sinks.delivery import AcceptingReceiver, HttpReceiver
 from packshift.sources.tables import load_runs, load_sync_state, load_tables
 from packshift.schemas import TRANSFER_RUNS
@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     mode = choose_mode(args.prod, args.test)
     now = args.now or datetime.now(timezone.utc).isoformat()
     spark = build_session(app_name="packshift-transfer")
+    shared = ensure_shared_dir(spark)
     tables = load_tables(spark, args.tables)
     transfer_runs = load_runs(spark, args.tables) if args.runs_table else single_run(spark, args, mode)
     options = {}
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         options["force"] = args.force
     store = ""
     if mode == "prod":
-        store = args.store or f"{shared_dir(spark)}/transfer-job"
+        store = args.store or f"{shared}/transfer-job"
     report = run_job(
         spark, tables, transfer_runs, load_sync_state(spark, args.tables), store, now, mode, Policy(), **options
     )

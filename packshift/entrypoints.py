@@ -11,8 +11,6 @@ what they read back.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ from packshift.plans.transfer import receipt_lines
 from packshift.plans.transfer import transfer_rows as transfer_rows_for_day
 from packshift.plans.transfer import transfer_rows_all_dates as backfill_rows
 from packshift.policy import Policy
-from packshift.session import fresh_dir
+from packshift.session import ensure_shared_dir, fresh_dir
 from packshift.sinks import ledger
 from packshift.sinks.delivery import AcceptingReceiver, deliver
 from packshift.sinks.store import JobStore
@@ -44,21 +42,8 @@ DEFAULT_DAY = "2026-12-30"
 POLICY = Policy()
 
 
-def ensure_shared_dir(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir`` of the session; on a local master where it is
-    unset, a new local folder is set first (clusters must name a shared one)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        folder = tempfile.mkdtemp(prefix="packshift-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def _backfill(spark: SparkSession, folder: str, policy: Policy = POLICY) -> DataFrame:
+    ensure_shared_dir(spark)
     return backfill_rows(load_tables(spark, folder), policy.source_whs, policy.destination_whs, policy)
 
 
@@ -67,6 +52,7 @@ def _run_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows_for_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    ensure_shared_dir(spark)
     keys = _run_keys(spark, folder)
     return keys, runs.transfer_rows_for_runs(load_tables(spark, folder), keys, POLICY)
 

@@ -4,12 +4,13 @@
 over the whole group: one day or one run may hold millions of lines, and a
 plain ``row_number().over(partitionBy(day))`` would sort them all in one task.
 Instead the ordering is cut into buckets along a leading prefix of the sort
-key (for example blocks of consecutive receipt keys). Bucket sizes are counted
-and ranked inside one shuffle of the rows, the sizes are turned into starting
-offsets by a running sum over the table of bucket sizes (itself split into key
-ranges, see ``prefix_offsets``), and each row's number is its bucket's offset
-plus its rank inside the bucket. Every window spans one bucket or one key
-range only.
+key (for example blocks of consecutive receipt keys). The rows are written once
+to the shared checkpoint folder, bucket sizes are counted from them (a small,
+map-side combined aggregate), turned into starting offsets by a running sum
+over the table of bucket sizes (itself split into key ranges, see
+``prefix_offsets``), and each row's number is its bucket's offset plus its rank
+inside the bucket, in one shuffle of the rows. Every window spans one bucket
+or one key range only, and the input is evaluated once.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packshift.policy import Policy
+from packshift.session import materialize
 
 _BUCKET = "_bucket"
 _OFFSET = "_offset"
 _COUNT = "_count"
-_RANK = "_rank"
 _RANGE = "_range"
 _LOCAL = "_local"
 _TOTAL = "_total"
@@ -59,22 +60,19 @@ def number_rows(
     latter costs a sampling pass but never holds a group's size table in one
     task, for groups as large as a whole day.
     """
-    keyed = df.withColumn(_BUCKET, F.struct(*[c.alias(f"b{i}") for i, c in enumerate(bucket_cols)]))
-    bucket = [*group_cols, _BUCKET]
-    ranked = keyed.withColumn(_RANK, F.row_number().over(Window.partitionBy(*bucket).orderBy(*order_cols))).withColumn(
-        _COUNT, F.count(F.lit(1)).over(Window.partitionBy(*bucket))
+    keyed = materialize(
+        df.withColumn(_BUCKET, F.struct(*[c.alias(f"b{i}") for i, c in enumerate(bucket_cols)])), "numbering"
     )
-    # Sizes come from the ranked rows themselves: they are already
-    # partitioned by bucket, so this aggregate and the join below reuse the
-    # one shuffle of the rows instead of computing the input twice.
-    sizes = ranked.groupBy(*bucket).agg(F.max(_COUNT).alias(_COUNT))
+    bucket = [*group_cols, _BUCKET]
+    sizes = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias(_COUNT))
     if offset_ranges:
         offsets = prefix_offsets(sizes, group_cols, _BUCKET, _COUNT, offset_ranges)
     else:
         before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         offsets = sizes.select(*bucket, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET))
-    placed = ranked.join(offsets, bucket)
-    return placed.withColumn(name, F.col(_OFFSET) + F.col(_RANK) - 1).drop(_BUCKET, _OFFSET, _RANK, _COUNT)
+    placed = keyed.join(offsets, bucket)
+    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order_cols))
+    return placed.withColumn(name, F.col(_OFFSET) + rank - 1).drop(_BUCKET, _OFFSET)
 
 
 def prefix_offsets(sizes: DataFrame, group_cols: list[str], key: str, count: str, ranges: int) -> DataFrame:

@@ -55,6 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir`` of the session; on a local master where it is
+    unset, a new local folder is set first (clusters must name a shared one)."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        folder = tempfile.mkdtemp(prefix="packshift-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return shared_dir(spark)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name below the shared folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -77,3 +89,16 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(package.parent))
     spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where a plan needs the same intermediate rows twice: both uses then
+    scan the written files instead of evaluating the input twice, and the
+    lineage is cut, so a lost executor does not recompute the input.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -69,10 +69,12 @@ def test_bucketed_numbering_equals_a_plain_window(spark, ranges):
     for order_of in (source_order, request_order):
         order, buckets = order_of(Policy(number_bucket_docs=16))
         numbered = number_rows(df, ["target_date"], order, buckets, "position", offset_ranges=ranges)
-        plain = df.withColumn("expected", F.row_number().over(Window.partitionBy("target_date").orderBy(*order)) - 1)
-        key = ["target_date", "doc_entry", "line_num", "item_code", "to_whs", "quantity"]
-        got = sorted(tuple(r) for r in numbered.select(*key, "position").collect())
-        want = sorted(tuple(r) for r in plain.select(*key, "expected").collect())
+        plain = df.withColumn("position", F.row_number().over(Window.partitionBy("target_date").orderBy(*order)) - 1)
+        # Rows tying on every order key may take their numbers in any order,
+        # so compare (order keys, position) pairs rather than whole rows.
+        keys = [F.col("target_date"), *[c.alias(f"k{i}") for i, c in enumerate(order)], F.col("position")]
+        got = sorted(tuple(r) for r in numbered.select(*keys).collect())
+        want = sorted(tuple(r) for r in plain.select(*keys).collect())
         assert got == want
 
 
