@@ -163,16 +163,17 @@ def bind_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt lines covered by each requested run."""
     keys = _run_keys(spark, folder)
     tables = load_tables(spark, folder)
-    return runs.bind_runs(tables, keys, lookup_sizes(tables, POLICY, keys).runs)
+    sizes = lookup_sizes(tables, POLICY, keys, runs.run_headers(tables, keys))
+    return runs.bind_runs(tables, keys, sizes.runs, headers_small=sizes.headers)
 
 
 def empty_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that would create no request, with how many lines they received."""
     keys = _run_keys(spark, folder)
     tables = load_tables(spark, folder)
-    sizes = lookup_sizes(tables, POLICY, keys)
+    sizes = lookup_sizes(tables, POLICY, keys, runs.run_headers(tables, keys))
     rows = runs.transfer_rows_for_runs(tables, keys, POLICY, sizes)
-    return runs.empty_runs(keys, runs.bind_runs(tables, keys, sizes.runs), rows)
+    return runs.empty_runs(keys, runs.bind_runs(tables, keys, sizes.runs, headers_small=sizes.headers), rows)
 
 
 def run_plan(spark: SparkSession, folder: str) -> DataFrame:

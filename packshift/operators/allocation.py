@@ -30,10 +30,21 @@ class LookupSizes:
     uom: bool = True
     uom_conversion: bool = True
     runs: bool = True
+    headers: bool = False
 
 
-def lookup_sizes(tables: Tables, policy: Policy = Policy(), runs: DataFrame | None = None) -> LookupSizes:
-    """Check every lookup table against ``policy.max_broadcast_rows`` in one job."""
+def lookup_sizes(
+    tables: Tables,
+    policy: Policy = Policy(),
+    runs: DataFrame | None = None,
+    headers: DataFrame | None = None,
+) -> LookupSizes:
+    """Check every lookup table against ``policy.max_broadcast_rows`` in one job.
+
+    ``headers`` are the receipt headers a job actually needs (one day's, or
+    the requested runs' days); when they are few, lines join them by
+    broadcast and never shuffle.
+    """
     frames = {
         "item": tables.item,
         "item_group": tables.item_group,
@@ -42,6 +53,8 @@ def lookup_sizes(tables: Tables, policy: Policy = Policy(), runs: DataFrame | No
     }
     if runs is not None:
         frames["runs"] = runs
+    if headers is not None:
+        frames["headers"] = headers
     return LookupSizes(**bounded_row_counts(frames, policy.max_broadcast_rows))
 
 

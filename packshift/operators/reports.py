@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packshift.operators.allocation import LookupSizes, item_profile, lookup_sizes
-from packshift.plans.runs import bind_runs
+from packshift.plans.runs import bind_runs, run_headers
 from packshift.plans.transfer import apply_rules, receipt_lines
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
@@ -255,8 +255,8 @@ def late_receipts(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFra
     the run's last stamp (``stamped`` has RUN_KEY and written_at): what a
     rerun would add. Runs without late lines do not appear."""
     keys = stamped.select(*RUN_KEY)
-    sizes = lookup_sizes(tables, policy, keys)
-    bound = bind_runs(tables, keys, sizes.runs, header_cols=["exported_at"])
+    sizes = lookup_sizes(tables, policy, keys, run_headers(tables, keys))
+    bound = bind_runs(tables, keys, sizes.runs, header_cols=["exported_at"], headers_small=sizes.headers)
     rounded = apply_rules(bound, tables, policy, sizes)
     moved = rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0))
     late = moved.join(stamped.select(*RUN_KEY, "written_at"), RUN_KEY).where(

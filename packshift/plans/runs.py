@@ -58,25 +58,37 @@ def distinct_runs(resolved: DataFrame) -> DataFrame:
     )
 
 
-def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True, header_cols: list[str] = ()) -> DataFrame:
+def run_headers(tables: Tables, runs: DataFrame, runs_small: bool = True, header_cols: list[str] = ()) -> DataFrame:
+    """Receipt headers entered on any day of ``runs``."""
+    days = runs.select(F.col("target_date").alias("create_date")).distinct()
+    return join_small(
+        tables.receipt_header.select("doc_entry", "create_date", *header_cols),
+        days,
+        "create_date",
+        "left_semi",
+        runs_small,
+    )
+
+
+def bind_runs(
+    tables: Tables,
+    runs: DataFrame,
+    runs_small: bool = True,
+    header_cols: list[str] = (),
+    headers_small: bool = False,
+) -> DataFrame:
     """Receipt lines covered by each run: received at its source warehouse on
     receipts entered on its date. A line covered by two runs (two destinations)
     appears once per run.
 
     Headers and lines are first cut to the requested days and sources by
     semi-joins against the (size-checked) run keys, so only relevant rows
-    reach the doc_entry shuffle.
+    reach the doc_entry join; with ``headers_small`` (a checked bound on the
+    requested days' headers) that join is a broadcast and lines never shuffle.
     """
     keys = runs.select(*RUN_KEY).distinct()
-    days = keys.select(F.col("target_date").alias("create_date")).distinct()
     sources = keys.select(F.col("from_whs").alias("whs_code")).distinct()
-    header = join_small(
-        tables.receipt_header.select("doc_entry", "create_date", *header_cols),
-        days,
-        "create_date",
-        "left_semi",
-        runs_small,
-    )
+    header = run_headers(tables, keys, runs_small, header_cols)
     lines = join_small(
         tables.receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code"),
         sources,
@@ -87,7 +99,8 @@ def bind_runs(tables: Tables, runs: DataFrame, runs_small: bool = True, header_c
     route = keys.select(
         F.col("target_date").alias("create_date"), F.col("from_whs").alias("whs_code"), "to_whs"
     )
-    bound = join_small(lines.join(header, "doc_entry"), route, ["create_date", "whs_code"], "inner", runs_small)
+    joined = lines.join(F.broadcast(header) if headers_small else header, "doc_entry")
+    bound = join_small(joined, route, ["create_date", "whs_code"], "inner", runs_small)
     return bound.select(
         F.col("create_date").alias("target_date"),
         F.col("whs_code").alias("from_whs"),
@@ -109,8 +122,8 @@ def transfer_rows_for_runs(
     """Transfer rows of every run in ``runs`` (columns target_date, from_whs,
     to_whs) in one job. Runs sharing a day and source each get the full
     allocation; nothing splits stock between destinations."""
-    sizes = sizes or lookup_sizes(tables, policy, runs)
-    bound = bind_runs(tables, runs, sizes.runs)
+    sizes = sizes or lookup_sizes(tables, policy, runs, run_headers(tables, runs))
+    bound = bind_runs(tables, runs, sizes.runs, headers_small=sizes.headers)
     rounded = apply_rules(bound, tables, policy, sizes)
     return to_transfer_rows(rounded, F.col("from_whs"), F.col("to_whs"), policy, keep=["target_date"]).select(
         "target_date", *TRANSFER_COLUMNS

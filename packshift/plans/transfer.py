@@ -3,7 +3,8 @@
 Plan shape (all built-in operators, no Python in the row path)::
 
     receipt_line (whs filter pushed to the scan)
-      JOIN receipt_header (day filter pushed to the scan)  -- shuffle on doc_entry
+      JOIN receipt_header (day filter pushed to the scan)  -- broadcast when the needed headers
+                                                              are checked few, else shuffle on doc_entry
       JOIN item profile                                    -- broadcast when checked small,
                                                               else salted shuffle on item_code
       -> factor, exact allocation, pack rounding           -- one codegen stage
@@ -45,12 +46,21 @@ def _as_date(day: dt.date | str):
     return F.lit(str(day)).cast("date")
 
 
+def day_headers(tables: Tables, day: dt.date | str | None = None, header_cols: list[str] = ()) -> DataFrame:
+    """Receipt keys and days (plus ``header_cols``), of one day when given."""
+    header = tables.receipt_header.select("doc_entry", "create_date", *header_cols)
+    if day is not None:
+        header = header.where(F.col("create_date") == _as_date(day))
+    return header
+
+
 def receipt_lines(
     tables: Tables,
     day: dt.date | str | None = None,
     source: str | None = None,
     header_cols: list[str] = (),
     how: str = "inner",
+    headers_small: bool = False,
 ) -> DataFrame:
     """Receipt lines joined to their receipt header (lines without one drop out).
 
@@ -58,15 +68,14 @@ def receipt_lines(
     that warehouse (exact match: case and spaces matter); both filters reach
     the Parquet scans. ``header_cols`` carries more header columns along;
     ``how="left"`` keeps lines whose header is missing (with NULL header
-    columns), for reports about them.
+    columns), for reports about them. With ``headers_small`` (a checked
+    bound) the headers are broadcast and the lines never shuffle.
     """
-    header = tables.receipt_header.select("doc_entry", "create_date", *header_cols)
-    if day is not None:
-        header = header.where(F.col("create_date") == _as_date(day))
+    header = day_headers(tables, day, header_cols)
     lines = tables.receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code")
     if source is not None:
         lines = lines.where(F.col("whs_code") == F.lit(source))
-    return lines.join(header, "doc_entry", how)
+    return lines.join(F.broadcast(header) if headers_small else header, "doc_entry", how)
 
 
 def apply_rules(
@@ -149,7 +158,9 @@ def transfer_rows(
     """
     source = policy.source_whs if source is None else source
     destination = policy.destination_whs if destination is None else destination
-    rounded = apply_rules(receipt_lines(tables, day, source), tables, policy)
+    sizes = lookup_sizes(tables, policy, headers=day_headers(tables, day))
+    lines = receipt_lines(tables, day, source, headers_small=sizes.headers)
+    rounded = apply_rules(lines, tables, policy, sizes)
     return (
         to_transfer_rows(rounded, source, destination, policy)
         .select(*TRANSFER_COLUMNS)

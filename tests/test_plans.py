@@ -42,3 +42,16 @@ def test_numbering_windows_are_partitioned_by_block(spark, sf001):
     assert windows
     assert all("_bucket" in line or "target_date" in line for line in windows)
     assert "SinglePartition" not in plan
+
+
+def test_flagship_broadcasts_a_small_day_of_headers(spark, sf001):
+    tables = load_tables(spark, sf001)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = plan_text(transfer_rows(tables, DEFAULT_DAY))
+        assert "hashpartitioning(doc_entry" not in checked
+        unbounded = plan_text(transfer_rows(tables, DEFAULT_DAY, policy=Policy(max_broadcast_rows=0)))
+        assert "hashpartitioning(doc_entry" in unbounded
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
