@@ -47,9 +47,14 @@ def number_rows(
     bucket_cols: list[Column],
     name: str = "position",
     offset_ranges: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``name`` (BIGINT): the 0-based position of each row inside its group.
 
+    Only rows matching ``where`` (all when None) are kept and numbered. The
+    test runs on the written rows, so it reads stored columns and is never
+    pushed back into the plan that produced them.
+
     ``order_cols`` is the full ordering. ``bucket_cols`` must be a coarsening
     of a leading prefix of it: ordering by the buckets and then by
     ``order_cols`` has to equal ordering by ``order_cols``. Rows that tie on
@@ -63,6 +68,8 @@ def number_rows(
     keyed = materialize(
         df.withColumn(_BUCKET, F.struct(*[c.alias(f"b{i}") for i, c in enumerate(bucket_cols)])), "numbering"
     )
+    if where is not None:
+        keyed = keyed.where(where)
     bucket = [*group_cols, _BUCKET]
     sizes = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias(_COUNT))
     if offset_ranges:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from packshift.operators.allocation import LookupSizes, item_profile, lookup_sizes
 from packshift.plans.runs import bind_runs, run_headers
-from packshift.plans.transfer import apply_rules, receipt_lines
+from packshift.plans.transfer import apply_rules, moves, receipt_lines
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
@@ -131,7 +131,7 @@ def overallocated_lines(tables: Tables, source: str, policy: Policy, sizes: Look
     """Transfer rows moving more than was received (full six-decimal precision)."""
     lines = receipt_lines(tables, None, source).withColumnRenamed("create_date", "target_date")
     rounded = apply_rules(lines, tables, policy, sizes)
-    moved = rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0))
+    moved = rounded.where(moves())
     return moved.where(F.col("quantity") > F.col("received_qty")).select(
         "target_date",
         "doc_entry",
@@ -178,7 +178,7 @@ def zero_override_impact(tables: Tables, source: str, policy: Policy, sizes: Loo
     lines = receipt_lines(tables, None, source).withColumnRenamed("create_date", "target_date")
     rounded = apply_rules(lines, tables, fallback, sizes)
     return rounded.where(
-        (F.col("override_pct") == 0) & (F.col("factor") > 0) & (F.col("quantity") > 0)
+        (F.col("override_pct") == 0) & moves()
     ).select(
         "target_date",
         "doc_entry",
@@ -196,7 +196,7 @@ def cancelled_receipt_transfers(tables: Tables, source: str, policy: Policy, siz
     )
     rounded = apply_rules(lines, tables, policy, sizes)
     flagged = (F.col("canceled") != "N") | (F.col("doc_status") != "C")
-    return rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0) & flagged).select(
+    return rounded.where(moves() & flagged).select(
         "target_date", "doc_entry", "line_num", "item_code", "quantity", "canceled", "doc_status"
     )
 
@@ -258,7 +258,7 @@ def late_receipts(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFra
     sizes = lookup_sizes(tables, policy, keys, run_headers(tables, keys))
     bound = bind_runs(tables, keys, sizes.runs, header_cols=["exported_at"], headers_small=sizes.headers)
     rounded = apply_rules(bound, tables, policy, sizes)
-    moved = rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0))
+    moved = rounded.where(moves())
     late = moved.join(stamped.select(*RUN_KEY, "written_at"), RUN_KEY).where(
         F.col("exported_at") > F.col("written_at")
     )

@@ -28,8 +28,7 @@ def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
     one pass per run rather than split by key ranges.
     """
     order, buckets = request_order(policy)
-    kept = rows.where(F.col("quantity") > 0)
-    numbered = number_rows(kept, RUN_KEY, order, buckets, "LineNum")
+    numbered = number_rows(rows, RUN_KEY, order, buckets, "LineNum", where=F.col("quantity") > 0)
     return numbered.select(
         *RUN_KEY,
         F.col("LineNum").cast("int").alias("LineNum"),

@@ -91,7 +91,7 @@ def apply_rules(
     0), calc_qty, inner_pack, outer_pack, quantity and pack_rule. Lines whose
     item or group is missing drop out, unless ``keep_unmatched`` keeps them
     with ``item_found`` and ``group_found`` flags for reports. Callers keep
-    ``factor > 0`` and ``quantity > 0`` as their query requires.
+    the lines that ``moves()`` as their query requires.
     """
     sizes = sizes or lookup_sizes(tables, policy)
     profile = item_profile(tables, policy, sizes).withColumn("item_found", F.lit(True))
@@ -117,6 +117,18 @@ def apply_rules(
     return with_calc.withColumn("quantity", quantity).withColumn("pack_rule", rule)
 
 
+def moves() -> Column:
+    """Lines that transfer: a factor above 0 and a positive rounded quantity.
+
+    Pack sizes are at least 1, so the rounded quantity is positive exactly
+    when calc_qty is. Testing calc_qty gives the same rows, and when the
+    optimizer pushes this filter into the item join it carries only the
+    allocation there, not the pack rounding, which the projection above the
+    join then computes once for the surviving lines.
+    """
+    return (F.col("factor") > 0) & (F.col("calc_qty") > 0)
+
+
 def to_transfer_rows(
     rounded: DataFrame,
     from_whs: Column | str,
@@ -131,7 +143,7 @@ def to_transfer_rows(
     """
     from_col = F.lit(from_whs) if isinstance(from_whs, str) else from_whs
     to_col = F.lit(to_whs) if isinstance(to_whs, str) else to_whs
-    return rounded.where((F.col("factor") > 0) & (F.col("quantity") > 0)).select(
+    return rounded.where(moves()).select(
         *keep,
         "doc_entry",
         "line_num",
