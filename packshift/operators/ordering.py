@@ -15,6 +15,8 @@ or one key range only, and the input is evaluated once.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,21 @@ _TOTAL = "_total"
 _START = "_start"
 
 
+class Ordering(NamedTuple):
+    """An ordering cut for numbering.
+
+    ``order`` is the full ordering. ``buckets`` coarsens a leading prefix of
+    it. ``within`` orders rows inside one bucket: ordering by the buckets and
+    then by ``within`` equals ordering by ``order``. Keys that a bucket fixes
+    are left out of ``within``, so the bucket sort does not compare them
+    again on every pair of rows.
+    """
+
+    order: list[Column]
+    buckets: list[Column]
+    within: list[Column]
+
+
 def case_free(col: Column) -> Column:
     """Sort key that ignores case: full Unicode upper case, NULL as empty text."""
     return F.upper(F.coalesce(col, F.lit("")))
@@ -101,34 +118,35 @@ def prefix_offsets(sizes: DataFrame, group_cols: list[str], key: str, count: str
     )
 
 
-def source_order(policy: Policy = Policy()) -> tuple[list[Column], list[Column]]:
-    """(order, buckets) of source order: receipt, line number, item code."""
+def source_order(policy: Policy = Policy()) -> Ordering:
+    """Source order: receipt, line number, item code, in blocks of receipts."""
     order = [F.col("doc_entry"), F.col("line_num"), F.col("item_code")]
-    return order, [doc_block(F.col("doc_entry"), policy)]
+    return Ordering(order, [doc_block(F.col("doc_entry"), policy)], order)
 
 
-def request_order(policy: Policy = Policy()) -> tuple[list[Column], list[Column]]:
-    """(order, buckets) of request order.
+def request_order(policy: Policy = Policy()) -> Ordering:
+    """Request order.
 
     Destination, then item code, both ignoring case, then source order; a hot
-    item is still split into blocks of receipt keys.
+    item is still split into blocks of receipt keys. A bucket fixes both
+    case-free keys, so inside it only the source order is sorted.
     """
     to_key, item_key = case_free(F.col("to_whs")), case_free(F.col("item_code"))
-    order = [to_key, item_key, F.col("doc_entry"), F.col("line_num"), F.col("item_code"), F.col("quantity")]
-    return order, [to_key, item_key, doc_block(F.col("doc_entry"), policy)]
+    source = [F.col("doc_entry"), F.col("line_num"), F.col("item_code"), F.col("quantity")]
+    return Ordering([to_key, item_key, *source], [to_key, item_key, doc_block(F.col("doc_entry"), policy)], source)
 
 
 def sort_source_order(
     rows: DataFrame, group_cols: list[str], policy: Policy = Policy(), offset_ranges: int | None = 64
 ) -> DataFrame:
     """Number transfer rows per group (such as a whole day) in source order."""
-    order, buckets = source_order(policy)
-    return number_rows(rows, group_cols, order, buckets, "position", offset_ranges)
+    ordering = source_order(policy)
+    return number_rows(rows, group_cols, ordering.within, ordering.buckets, "position", offset_ranges)
 
 
 def sort_request_order(
     rows: DataFrame, group_cols: list[str], policy: Policy = Policy(), offset_ranges: int | None = 64
 ) -> DataFrame:
     """Number transfer rows per group (such as a whole day) in request order."""
-    order, buckets = request_order(policy)
-    return number_rows(rows, group_cols, order, buckets, "position", offset_ranges)
+    ordering = request_order(policy)
+    return number_rows(rows, group_cols, ordering.within, ordering.buckets, "position", offset_ranges)

@@ -27,8 +27,8 @@ def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
     up in one request document, so its table of block sizes is summed in
     one pass per run rather than split by key ranges.
     """
-    order, buckets = request_order(policy)
-    numbered = number_rows(rows, RUN_KEY, order, buckets, "LineNum", where=F.col("quantity") > 0)
+    ordering = request_order(policy)
+    numbered = number_rows(rows, RUN_KEY, ordering.within, ordering.buckets, "LineNum", where=F.col("quantity") > 0)
     return numbered.select(
         *RUN_KEY,
         F.col("LineNum").cast("int").alias("LineNum"),

@@ -67,8 +67,8 @@ def test_bucketed_numbering_equals_a_plain_window(spark, ranges):
     data += data[:200]  # copies of lines
     df = rows(spark, data)
     for order_of in (source_order, request_order):
-        order, buckets = order_of(Policy(number_bucket_docs=16))
-        numbered = number_rows(df, ["target_date"], order, buckets, "position", offset_ranges=ranges)
+        order, buckets, within = order_of(Policy(number_bucket_docs=16))
+        numbered = number_rows(df, ["target_date"], within, buckets, "position", offset_ranges=ranges)
         plain = df.withColumn("position", F.row_number().over(Window.partitionBy("target_date").orderBy(*order)) - 1)
         # Rows tying on every order key may take their numbers in any order,
         # so compare (order keys, position) pairs rather than whole rows.
