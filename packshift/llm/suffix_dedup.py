@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,31 +88,49 @@ def _pieces(length: int):
                     out[2].append((int(sig) << _SIG) | (first + at) << _START | count)
                     out[3].append(whole.view(np.int64))
             if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["anchor", "id", "piece", "digest"])
+                columns = [np.concatenate(c) for c in out]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (*columns, _repeats_here(*columns))], ["anchor", "id", "piece", "digest", "repeats"]
+                )
 
     return pieces
 
 
+def _repeats_here(anchor: np.ndarray, key: np.ndarray, piece: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Which pieces equal an earlier one of the same batch.
+
+    They are settled where they are, so a piece that fills a large part of the
+    corpus reaches the task of its anchor about once a batch.
+    """
+    both = anchor * 31 + digest
+    order = np.argsort(both)
+    same = both[order][1:] == both[order][:-1]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    order = order[np.lexsort((piece[order], key[order], digest[order], anchor[order]))]
+    again = (anchor[order][1:] == anchor[order][:-1]) & (digest[order][1:] == digest[order][:-1])
+    repeats = np.zeros(len(anchor), bool)
+    repeats[order[1:][again]] = True
+    return repeats
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the pieces in a partition: which repeat another, which are still open."""
-    parts = [[c.to_numpy() for c in batch.columns] for batch in batches]
-    if not parts:
+    names, parts = ["anchor", "id", "piece", "repeats"], []
+    for batch in batches:
+        settled = pa.compute.filter(batch, batch.column("repeats"))
+        yield settled.select(names)
+        parts.append([c.to_numpy() for c in pa.compute.filter(batch, pa.compute.invert(batch.column("repeats"))).columns[:4]])
+    if not sum(len(p[0]) for p in parts):
         return
     anchor, key, piece, digest = (np.concatenate(c) for c in zip(*parts, strict=True))
     del parts
-    order = np.argsort(anchor, kind="stable")
-    same = anchor[order][1:] == anchor[order][:-1]
-    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-    order = order[np.lexsort((piece[order], key[order], digest[order], anchor[order]))]
+    order = np.lexsort((piece, key, digest, anchor))
     anchor, key, piece, digest = anchor[order], key[order], piece[order], digest[order]
-    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])[: len(anchor)]
-    first = new_anchor | np.concatenate([[True], digest[1:] != digest[:-1]])[: len(anchor)]
+    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    first = new_anchor | np.concatenate([[True], digest[1:] != digest[:-1]])
     group = np.cumsum(new_anchor) - 1
-    several = np.bincount(group, weights=first)[group] > 1 if len(group) else first
-    keep = ~first | several
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c[keep]) for c in (anchor, key, piece)] + [pa.array(~first[keep])], ["anchor", "id", "piece", "repeats"]
-    )
+    keep = ~first | (np.bincount(group, weights=first)[group] > 1)
+    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (anchor, key, piece, ~first)], names)
 
 
 def _shard_repeats(length: int):
@@ -184,9 +203,10 @@ def _shard_repeats(length: int):
 
 def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     """Byte ranges (id, sig, start, stop) that strings seen earlier cover."""
-    pieces = rows.mapInArrow(_pieces(length), "anchor bigint, id bigint, piece bigint, digest bigint")
+    pieces = rows.mapInArrow(_pieces(length), "anchor bigint, id bigint, piece bigint, digest bigint, repeats boolean")
+    meets = F.when(F.col("repeats"), F.xxhash64("id", "piece")).otherwise(F.col("anchor"))
     sorted_out = stage(
-        pieces.repartition("anchor").mapInArrow(_sort_out, "anchor bigint, id bigint, piece bigint, repeats boolean"), "repeated-pieces"
+        pieces.repartition(meets).mapInArrow(_sort_out, "anchor bigint, id bigint, piece bigint, repeats boolean"), "repeated-pieces"
     )
     sig = F.shiftright("piece", _SIG)
     start = F.shiftright("piece", _START).bitwiseAND(F.lit(0xFFFFFFFF))
