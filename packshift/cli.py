@@ -39,6 +39,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--runs-table", action="store_true", help="take runs from transfer_runs")
     parser.add_argument("--store", default=None, help="job tables folder; default below spark.checkpoint.dir")
     parser.add_argument("--endpoint", default=None, help="base URL of the transfer-request receiver")
+    parser.add_argument(
+        "--header", action="append", default=[], metavar="NAME=VALUE", help="header sent with each request, such as a login"
+    )
     parser.add_argument("--rehearse", action="store_true", help="production run with an accepting receiver")
     parser.add_argument("--now", default=None, help="job clock, ISO 8601 UTC; default the current time")
     parser.add_argument("--force", action="store_true", help="send again even for stamped runs")
@@ -61,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     options = {}
     if mode == "prod":
         if args.endpoint:
-            options["receiver"] = HttpReceiver(args.endpoint.rstrip("/") + "/InventoryTransferRequests")
+            options["receiver"] = HttpReceiver(
+                args.endpoint.rstrip("/") + "/InventoryTransferRequests",
+                tuple((name, value) for name, _, value in (h.partition("=") for h in args.header)),
+            )
         elif args.rehearse:
             options["receiver"] = AcceptingReceiver()
         else:
@@ -73,7 +79,9 @@ def main(argv: list[str] | None = None) -> int:
     report = run_job(
         spark, tables, transfer_runs, load_sync_state(spark, args.tables), store, now, mode, Policy(), **options
     )
-    report.orderBy("target_date", "from_whs", "to_whs").show(50, truncate=False)
+    print(*report.columns, sep="\t")
+    for row in report.orderBy("target_date", "from_whs", "to_whs").toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

@@ -92,7 +92,8 @@ def uom_pack_classes(spark: SparkSession, folder: str) -> DataFrame:
 def item_pack_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Inner and outer purchasing pack size of every item."""
     t = load_tables(spark, folder)
-    return pack_sizes_per_item(t.item, t.item_uom, t.uom, t.uom_conversion, POLICY)
+    sizes = lookup_sizes(t, POLICY)
+    return pack_sizes_per_item(t.item, t.item_uom, t.uom, t.uom_conversion, POLICY, sizes.uom, sizes.uom_conversion)
 
 
 def rounded_quantities(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +189,7 @@ def request_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One nested transfer request per requested run that has lines."""
-    return nest_requests(request_lines(spark, folder), POLICY.request_comment)
+    return nest_requests(_rows_for_runs(spark, folder)[1], POLICY.request_comment, POLICY)
 
 
 def request_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +200,7 @@ def request_json(spark: SparkSession, folder: str) -> DataFrame:
 def dry_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Test mode: every run's request size and route; nothing is written."""
     keys, rows = _rows_for_runs(spark, folder)
-    return summarize_runs(keys, number_request_lines(rows, POLICY))
+    return summarize_runs(keys, rows)
 
 
 def transfer_totals_by_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +251,7 @@ def request_outbox_insert(spark: SparkSession, folder: str) -> DataFrame:
     store = JobStore(spark, fresh_dir(spark, "outbox"))
     keys = _run_keys(spark, folder).where("has_prod")
     rows = runs.transfer_rows_for_runs(load_tables(spark, folder), keys, POLICY)
-    batch = nest_requests(number_request_lines(rows, POLICY), POLICY.request_comment).withColumn(
+    batch = nest_requests(rows, POLICY.request_comment, POLICY).withColumn(
         "batch_id", F.lit(job.default_batch_id(DEFAULT_NOW))
     )
     store.insert_requests(batch)
@@ -264,7 +265,7 @@ def request_delivery(spark: SparkSession, folder: str) -> DataFrame:
     store = JobStore(spark, fresh_dir(spark, "delivery"))
     keys = _run_keys(spark, folder).where("has_prod")
     rows = runs.transfer_rows_for_runs(load_tables(spark, folder), keys, POLICY)
-    batch = nest_requests(number_request_lines(rows, POLICY), POLICY.request_comment).withColumn(
+    batch = nest_requests(rows, POLICY.request_comment, POLICY).withColumn(
         "batch_id", F.lit(job.default_batch_id(DEFAULT_NOW))
     )
     store.insert_requests(batch)

@@ -18,7 +18,7 @@ _DATE = r"(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2})|(\d{4})-W(\d{2})-(\d)"
 _TIME = r"\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{2}(?:\d{2}(?:\d{2}(?:[.,]\d+)?)?)?"
 # UTC offset: Z or +HH[[:]mm[[:]ss[.f]]].
 _OFFSET = r"Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:\.\d+)?)?)?"
-ISO_DATETIME = rf"^(?:{_DATE})(?:[T ]({_TIME})({_OFFSET})?)?$"
+ISO_DATETIME = rf"^(?:{_DATE})(?:[T ]({_TIME})({_OFFSET})?)?\z"
 
 _STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 

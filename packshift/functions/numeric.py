@@ -45,11 +45,14 @@ def percent_of(quantity: Column, percent: Column) -> Column:
 
     The percentage is scaled by 0.01 first (DECIMAL(15,6) x DECIMAL(2,2) gives
     an exact DECIMAL(18,8)); multiplying by a DECIMAL(19,6) quantity then gives
-    an exact DECIMAL(38,14), so no digit is lost before narrowing. Percentages
-    of a billion or more overflow and fail the job rather than lose digits.
+    an exact DECIMAL(38,14), so no digit is lost before narrowing. Of a billion
+    percent or more only quantities below ten million give a result that its
+    column can hold, so there the spare digits go to the percentage.
     """
-    scaled = percent.cast(DecimalType(15, 6)) * F.lit(Decimal("0.01"))
-    return quantity.cast(MEASURE) * scaled
+    hundredth = F.lit(Decimal("0.01"))
+    usual = quantity.cast(MEASURE) * (percent.cast(DecimalType(15, 6)) * hundredth)
+    huge = quantity.cast(DecimalType(13, 6)) * (percent.cast(MEASURE) * hundredth)
+    return F.when(F.abs(percent) >= 1_000_000_000, huge).otherwise(usual)
 
 
 def round_up_to(col: Column, multiple: Column) -> Column:

@@ -25,11 +25,11 @@ from packshift.sources.tables import Tables
 class LookupSizes:
     """Which lookup tables are small enough to broadcast (checked, not assumed)."""
 
-    item: bool = True
-    item_group: bool = True
-    uom: bool = True
-    uom_conversion: bool = True
-    runs: bool = True
+    item: bool = False
+    item_group: bool = False
+    uom: bool = False
+    uom_conversion: bool = False
+    runs: bool = False
     headers: bool = False
 
 

@@ -13,14 +13,13 @@ SALT = "_salt"
 def bounded_row_counts(frames: dict[str, DataFrame], limit: int) -> dict[str, bool]:
     """For each frame, whether it has at most ``limit`` rows.
 
-    Every frame is read only up to ``limit + 1`` rows, and all of them are
-    checked in a single Spark job, so the check costs the same whatever the
-    table sizes.
+    Each task counts its own rows, so no row moves; all frames are counted in
+    a single Spark job. Unfiltered tables are counted from file footers.
     """
     if not frames:
         return {}
     parts = [
-        df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
         for name, df in frames.items()
     ]
     counts = {row["name"]: row["n"] for row in reduce(DataFrame.unionByName, parts).collect()}

@@ -106,8 +106,13 @@ def prefix_offsets(sizes: DataFrame, group_cols: list[str], key: str, count: str
     into ``ranges`` contiguous key ranges: each range is summed on its own,
     the range totals (at most ``ranges`` rows per group) are summed in range
     order, and the two sums are added. No task ever holds a whole group.
+
+    Range limits come from a random sample, so the ranged table is written
+    once: both sums must see the same ranges.
     """
-    ranged = sizes.repartitionByRange(ranges, *group_cols, key).withColumn(_RANGE, F.spark_partition_id())
+    ranged = materialize(
+        sizes.repartitionByRange(ranges, *group_cols, key).withColumn(_RANGE, F.spark_partition_id()), "ranges"
+    )
     within = Window.partitionBy(*group_cols, _RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(count).over(within), F.lit(0)))
     totals = ranged.groupBy(*group_cols, _RANGE).agg(F.sum(count).alias(_TOTAL))

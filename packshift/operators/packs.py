@@ -40,8 +40,8 @@ def pack_sizes(
     uom: DataFrame,
     uom_conversion: DataFrame,
     policy: Policy = Policy(),
-    small_uom: bool = True,
-    small_conversion: bool = True,
+    small_uom: bool = False,
+    small_conversion: bool = False,
 ) -> DataFrame:
     """Inner and outer pack size per item that has purchasing units.
 
@@ -76,8 +76,8 @@ def item_pack_sizes(
     uom: DataFrame,
     uom_conversion: DataFrame,
     policy: Policy = Policy(),
-    small_uom: bool = True,
-    small_conversion: bool = True,
+    small_uom: bool = False,
+    small_conversion: bool = False,
 ) -> DataFrame:
     """Inner and outer pack size of every item row, 1 where it has none."""
     sizes = pack_sizes(item_uom, uom, uom_conversion, policy, small_uom, small_conversion)

@@ -16,7 +16,6 @@ from packshift.policy import Policy
 
 RUN_KEY = ["target_date", "from_whs", "to_whs"]
 REQUEST_KEY = ["target_date", "FromWarehouse", "ToWarehouse"]
-LINE_FIELDS = ["LineNum", "ItemCode", "Quantity", "FromWarehouseCode", "WarehouseCode"]
 
 
 def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -39,22 +38,31 @@ def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def build_requests(lines: DataFrame, comment: str) -> DataFrame:
-    """One request document per run that has lines, lines in LineNum order.
+def build_requests(rows: DataFrame, comment: str, policy: Policy = Policy()) -> DataFrame:
+    """One request document per run that has lines, from transfer rows.
 
-    ``collect_list`` keeps no order, so LineNum leads the line struct and the
-    array is sorted; partial aggregation merges per-task lists before the
-    shuffle.
+    A run's lines meet in its document anyway, so they are collected with their
+    sort keys, sorted there and numbered by place: one shuffle of the rows.
     """
-    grouped = lines.groupBy(*RUN_KEY).agg(
-        F.sort_array(F.collect_list(F.struct(*LINE_FIELDS))).alias("StockTransferLines")
+    order = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(request_order(policy).order)])
+    line = F.struct(order.alias("order"), "item_code", "quantity")
+    grouped = rows.where(F.col("quantity") > 0).groupBy(*RUN_KEY).agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    numbered = F.transform(
+        "lines",
+        lambda x, i: F.struct(
+            i.cast("int").alias("LineNum"),
+            x["item_code"].alias("ItemCode"),
+            x["quantity"].cast("double").alias("Quantity"),
+            F.col("from_whs").alias("FromWarehouseCode"),
+            F.col("to_whs").alias("WarehouseCode"),
+        ),
     )
     return grouped.select(
         "target_date",
         F.lit(comment).alias("Comments"),
         F.col("from_whs").alias("FromWarehouse"),
         F.col("to_whs").alias("ToWarehouse"),
-        "StockTransferLines",
+        numbered.alias("StockTransferLines"),
     )
 
 
@@ -69,16 +77,13 @@ def request_json(requests: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("line_count"))
-
-
-def dry_run_summary(runs: DataFrame, lines: DataFrame) -> DataFrame:
+def dry_run_summary(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """Test mode report: every run's line count (0 when none) and route.
 
-    Nothing is written and no request is created.
+    Counts transfer rows; nothing is numbered, written or sent.
     """
-    return runs.join(line_counts(lines), RUN_KEY, "left").select(
+    counts = rows.where(F.col("quantity") > 0).groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("line_count"))
+    return runs.join(counts, RUN_KEY, "left").select(
         *RUN_KEY,
         F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
         "date_defaulted",

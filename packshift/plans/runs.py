@@ -58,7 +58,7 @@ def distinct_runs(resolved: DataFrame) -> DataFrame:
     )
 
 
-def run_headers(tables: Tables, runs: DataFrame, runs_small: bool = True, header_cols: list[str] = ()) -> DataFrame:
+def run_headers(tables: Tables, runs: DataFrame, runs_small: bool = False, header_cols: list[str] = ()) -> DataFrame:
     """Receipt headers entered on any day of ``runs``."""
     days = runs.select(F.col("target_date").alias("create_date")).distinct()
     return join_small(
@@ -73,7 +73,7 @@ def run_headers(tables: Tables, runs: DataFrame, runs_small: bool = True, header
 def bind_runs(
     tables: Tables,
     runs: DataFrame,
-    runs_small: bool = True,
+    runs_small: bool = False,
     header_cols: list[str] = (),
     headers_small: bool = False,
 ) -> DataFrame:

@@ -17,6 +17,7 @@ costs nothing extra.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,7 +172,11 @@ def transfer_rows(
     source = policy.source_whs if source is None else source
     destination = policy.destination_whs if destination is None else destination
     sizes = lookup_sizes(tables, policy, headers=day_headers(tables, day))
-    lines = receipt_lines(tables, day, source, headers_small=sizes.headers)
+    # Receipt keys mostly rise with time, so a day's keys bound the part of the
+    # line table that holds its lines.
+    keys = day_headers(tables, day).agg(F.min("doc_entry").alias("low"), F.max("doc_entry").alias("high")).first()
+    within = replace(tables, receipt_line=tables.receipt_line.where(F.col("doc_entry").between(keys["low"], keys["high"])))
+    lines = receipt_lines(within, day, source, headers_small=sizes.headers)
     rounded = apply_rules(lines, tables, policy, sizes)
     return (
         to_transfer_rows(rounded, source, destination, policy)

@@ -19,7 +19,7 @@ ZERO_OVERRIDE_RULES = ("fallback", "exclude")
 
 # Tag written into the Comments field of every transfer request; the receiving
 # ERP uses it to recognise requests created by this integration.
-DEFAULT_REQUEST_COMMENT = "dalema_integration"
+DEFAULT_REQUEST_COMMENT = "stock_transfer_allocation"
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packshift.schemas import INPUT_SCHEMAS
-from packshift.sources.tables import Tables, check_schema
+from packshift.sources.tables import SchemaMismatch, Tables, check_schema
 
 # ERP tables and columns behind each input table, in declared column order:
 # goods receipt headers and lines, items, item groups, item units, units and
@@ -73,6 +73,10 @@ ERP_COLUMNS: dict[str, tuple[str, dict[str, str]]] = {
 }
 
 
+# Columns of input tables that the ERP does not have.
+NOT_IN_ERP = {"exported_at"}
+
+
 @dataclass(frozen=True)
 class RangeSplit:
     """Parallel range reads of one table on a numeric column."""
@@ -93,7 +97,7 @@ def read_jdbc_table(
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """One ERP table as an input table with the declared schema."""
-    erp_table, columns = ERP_COLUMNS[table]
+    erp_table, _ = ERP_COLUMNS[table]
     qualified = f"{schema}.{erp_table}" if schema else erp_table
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", qualified).option("fetchsize", fetch_size)
     for key, value in properties.items():
@@ -105,16 +109,23 @@ def read_jdbc_table(
             .option("upperBound", split.upper)
             .option("numPartitions", split.partitions)
         )
-    raw = reader.load()
-    present = set(raw.columns)
+    return as_input_table(reader.load(), table)
+
+
+def as_input_table(raw: DataFrame, table: str) -> DataFrame:
+    """An ERP table with the names and types of input table ``table``.
+
+    Column names match in any case. A missing column fails, unless the ERP is
+    known to lack it (``NOT_IN_ERP``); those read as NULL.
+    """
+    _, columns = ERP_COLUMNS[table]
+    stored = {name.lower(): name for name in raw.columns}
     declared = INPUT_SCHEMAS[table]
-    shaped = raw.select(
-        *[
-            (F.col(columns[f.name]) if columns.get(f.name) in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in declared.fields
-        ]
-    )
-    return check_schema(shaped, declared, table)
+    missing = [f.name for f in declared.fields if f.name not in NOT_IN_ERP and columns[f.name].lower() not in stored]
+    if missing:
+        raise SchemaMismatch(f"{table}: missing column " + ", ".join(columns[name] for name in missing))
+    value = lambda name: F.lit(None) if name in NOT_IN_ERP else raw[stored[columns[name].lower()]]
+    return check_schema(raw.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]), declared, table)
 
 
 def load_tables_jdbc(

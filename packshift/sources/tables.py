@@ -43,26 +43,9 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-# (application, path) pairs whose stored schema was already checked.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table, checking its stored schema once per application.
-
-    The first read of a path infers the stored schema (a small Spark job) and
-    checks it; later reads in the same application use the declared schema
-    directly. A column whose stored type changes afterwards still fails, at
-    read time, in the Parquet reader.
-    """
-    declared = {**INPUT_SCHEMAS, **RUN_SCHEMAS}[table]
-    path = table_path(folder, table)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED:
-        return spark.read.schema(declared).parquet(path)
-    checked = check_schema(spark.read.parquet(path), declared, table)
-    _CHECKED.add(key)
-    return checked
+    """Read one table; its stored schema is checked at every load."""
+    return check_schema(spark.read.parquet(table_path(folder, table)), {**INPUT_SCHEMAS, **RUN_SCHEMAS}[table], table)
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,7 @@ def test_requests_hold_lines_in_order_and_skip_non_positive(spark):
 
     day = dt.date(2026, 1, 5)
     data = [(day, "999", "221", d, 0, f"SKU{d % 7}", q) for d, q in [(1, 3), (2, 0), (3, 5), (4, -1), (5, 2)]]
-    requests = build_requests(request_lines(rows(spark, data), Policy()), "tag").collect()
+    requests = build_requests(rows(spark, data), "tag").collect()
     assert len(requests) == 1
     numbers = [line.LineNum for line in requests[0].StockTransferLines]
     assert numbers == [0, 1, 2]
