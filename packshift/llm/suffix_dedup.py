@@ -107,12 +107,22 @@ def _repeats_here(anchor: np.ndarray, key: np.ndarray, piece: np.ndarray, digest
     same = both[order][1:] == both[order][:-1]
     order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
     order = order[np.lexsort((piece[order], key[order], digest[order], anchor[order]))]
-    again = (anchor[order][1:] == anchor[order][:-1]) & (digest[order][1:] == digest[order][:-1])
     repeats = np.zeros(len(anchor), bool)
-    repeats[order[1:][again]] = True
+    repeats[order] = _equal_an_earlier(*(c[order] for c in (anchor, key, piece, digest)))[1]
     return repeats
 
 
+def _equal_an_earlier(anchor: np.ndarray, key: np.ndarray, piece: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted pieces: the first of each content, and those that repeat it.
+
+    A document that is there twice does not repeat itself.
+    """
+    first = np.ones(len(anchor), bool)
+    first[1:] = (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])
+    start = np.maximum.accumulate(np.where(first, np.arange(len(anchor)), 0))
+    return first, (key != key[start]) | (piece != piece[start])
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the pieces in a partition: which repeat another, which are still open."""
     names, parts = ["anchor", "id", "piece", "repeats"], []
@@ -126,14 +136,13 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     del parts
     order = np.lexsort((piece, key, digest, anchor))
     anchor, key, piece, digest = anchor[order], key[order], piece[order], digest[order]
-    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-    first = new_anchor | np.concatenate([[True], digest[1:] != digest[:-1]])
-    group = np.cumsum(new_anchor) - 1
-    keep = ~first | (np.bincount(group, weights=first)[group] > 1)
-    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (anchor, key, piece, ~first)], names)
+    first, again = _equal_an_earlier(anchor, key, piece, digest)
+    group = np.cumsum(np.concatenate([[True], anchor[1:] != anchor[:-1]])) - 1
+    keep = again | first & (np.bincount(group, weights=first)[group] > 1)
+    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (anchor, key, piece, again)], names)
 
 
-def _shard_repeats(length: int):
+def _shard_repeats(length: int, shard_bytes: int):
     def search(shard: list[tuple[int, int, int, bytes]], earlier: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Repeated strings of a shard as (id, sig, start); strings of its last anchor.
 
@@ -188,7 +197,9 @@ def _shard_repeats(length: int):
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "piece", "text")), strict=True):
-                if size >= SHARD_BYTES:
+                if shard and row[:3] == shard[-1][:3]:
+                    continue  # the same document again
+                if size >= shard_bytes:
                     found, kept = search(shard, earlier)
                     yield result(found)
                     earlier = kept if row[0] == shard[-1][0] else none
@@ -201,7 +212,7 @@ def _shard_repeats(length: int):
     return repeats
 
 
-def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Byte ranges (id, sig, start, stop) that strings seen earlier cover."""
     pieces = rows.mapInArrow(_pieces(length), "anchor bigint, id bigint, piece bigint, digest bigint, repeats boolean")
     meets = F.when(F.col("repeats"), F.xxhash64("id", "piece")).otherwise(F.col("anchor"))
@@ -219,7 +230,7 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     unequal = (
         around.repartition("anchor")
         .sortWithinPartitions("anchor", "id", "piece")
-        .mapInArrow(_shard_repeats(length), "id bigint, sig bigint, start bigint, stop bigint")
+        .mapInArrow(_shard_repeats(length, shard_bytes), "id bigint, sig bigint, start bigint, stop bigint")
     )
     return equal.unionByName(unequal)
 
@@ -245,8 +256,13 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``."""
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
+
+    ``shard_bytes`` is about how much text one suffix array covers.
+    """
     if not 2 * GRAM <= length <= GRAM + 126:
         raise ValueError(f"length must be {2 * GRAM} to {GRAM + 126} bytes")
     ship_package(docs.sparkSession)
@@ -257,7 +273,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
         F.shiftrightunsigned(F.xxhash64(body), 40).alias("sig"),
         body.alias("text"),
     )
-    ranges = stage(repeated_ranges(rows.drop("doc_id"), length), "repeated-ranges")
+    ranges = stage(repeated_ranges(rows.drop("doc_id"), length, shard_bytes), "repeated-ranges")
     gone = ranges.groupBy("id", "sig").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return (

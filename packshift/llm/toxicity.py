@@ -29,7 +29,7 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "£": "l", "*": "aeiou", "#": "h",
 }
-BETWEEN = set(".-_*'`~,:;/\\|+")
+BETWEEN = set("!?.-_*'`~,:;/\\|+")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|$-_/\\=~`"
 LETTERS = 27  # 0 is the word's edge, 1 to 26 are a to z
 LONGEST_WORD = 24
@@ -128,11 +128,13 @@ def squeezed(word: str) -> str:
     return re.sub(r"(.)\1+", r"\1", word)
 
 
-def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000, evidence: float = 25.0) -> tuple[dict[str, float], float]:
+def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000, evidence: float = 25.0) -> tuple[dict[str, float], float, float]:
     """Weights of terms that mark toxic documents, and the log odds without any.
 
     ``labelled`` has ``text`` and ``toxic``. A term needs a likelihood-ratio
-    statistic over ``evidence``, which chance words do not reach.
+    statistic over ``evidence``, which chance words do not reach. A document
+    with one term gets the odds of labelled documents with that term; further
+    terms multiply them.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000,
     total = labelled.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     bad, good = total["bad"], total["good"]
     if not bad or not good:
-        return {}, -math.inf
+        return {}, -math.inf, -math.inf
     counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(terms, "term string, toxic int").groupBy("term").agg(
         F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")
     )
@@ -152,12 +154,12 @@ def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000,
     part = lambda seen, size: F.when(seen > 0, seen * F.log(seen * n / (row * size))).otherwise(0.0)
     strength = 2 * (part(F.col("a"), bad) + part(F.col("b"), good))
     marked = counted.where(F.col("a") * good > F.col("b") * bad).withColumn("strength", strength).where(F.col("strength") > evidence)
-    weights, odds = {}, math.log(bad / good)
+    weights, prior, without = {}, math.log(bad / good), 0.0
     for r in marked.orderBy(F.desc("strength"), "term").limit(most_terms).collect():
         p, q = (r["a"] + 0.5) / (bad + 1), (r["b"] + 0.5) / (good + 1)
-        weights[r["term"]] = math.log(p / q) - math.log((1 - p) / (1 - q))
-        odds += math.log((1 - p) / (1 - q))
-    return weights, odds
+        weights[r["term"]] = math.log(p / q)
+        without = min(without, math.log((1 - p) / (1 - q)))
+    return weights, prior, prior + without
 
 
 def score_toxicity(
@@ -173,7 +175,7 @@ def score_toxicity(
     share = min(1.0, sample_rows / max(1, labels.count()))
     picked = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)))
     model = language_model(docs, text)
-    weights, odds = learn_terms(rows.where("not held_out").join(picked, "id").select("text", "toxic"), model)
+    weights, prior, without = learn_terms(rows.where("not held_out").join(picked, "id").select("text", "toxic"), model)
     read_as = {squeezed(w): w for w in weights}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +185,8 @@ def score_toxicity(
             for value in batch.column("text"):
                 plain, read = restorer.terms(value.as_py())
                 found = weights.keys() & plain | {read_as[w] for w in map(squeezed, read) if w in read_as}
-                scores.append(1 / (1 + math.exp(-max(-700.0, odds + sum(weights[w] for w in found)))))
+                odds = prior + sum(weights[w] for w in found) if found else without
+                scores.append(1 / (1 + math.exp(-max(-700.0, odds))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32())],
                 ["doc_id", "held_out", "score", "predicted"],
