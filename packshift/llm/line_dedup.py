@@ -65,13 +65,14 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines``.
 
     Only the window hashes are shuffled to find repeats; texts move once, to
-    meet the positions they lose, or not at all where those are few.
+    meet the positions they lose. That table grows with the corpus, so it is
+    never broadcast.
     """
     gone = stage(repeated_line_positions(docs, id_column, text), "covered-lines")
     columns = [c for c in docs.columns if c != "removed_lines"]
     rows = docs.select(F.struct(*columns).alias("doc"))
     body = F.coalesce(F.col("doc")[text], F.lit(""))
-    joined = rows.join(gone, rows["doc"][id_column].eqNullSafe(gone["id"]) & (F.xxhash64(body) == gone["sig"]), "left")
+    joined = rows.join(gone.hint("merge"), rows["doc"][id_column].eqNullSafe(gone["id"]) & (F.xxhash64(body) == gone["sig"]), "left")
 
     def without(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
