@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packshift.operators import quality, reports
+from packshift.operators import audit, quality, reports
 from packshift.operators.allocation import lookup_sizes
 from packshift.operators.ordering import sort_request_order as number_in_request_order
 from packshift.operators.ordering import sort_source_order as number_in_source_order
@@ -28,12 +28,13 @@ from packshift.plans import job, runs
 from packshift.plans.transfer import receipt_lines
 from packshift.plans.transfer import transfer_rows as transfer_rows_for_day
 from packshift.plans.transfer import transfer_rows_all_dates as backfill_rows
+from packshift.plans.transfer import transfer_rows_by_route_day as rows_by_route_day
 from packshift.policy import Policy
 from packshift.session import ensure_shared_dir, fresh_dir
 from packshift.sinks import ledger
 from packshift.sinks.delivery import AcceptingReceiver, deliver
 from packshift.sinks.store import JobStore
-from packshift.sources.tables import load_report, load_runs, load_sync_state, load_tables
+from packshift.sources.tables import load_report, load_runs, load_stored_requests, load_sync_state, load_tables
 from packshift.streaming import incremental, stream
 
 # Clock of the default daily job (UTC) and the receipt day it handles.
@@ -120,6 +121,11 @@ def transfer_rows_for_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _rows_for_runs(spark, folder)[1]
 
 
+def transfer_rows_by_route_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer rows of every receipt day on every route that runs were requested for."""
+    return rows_by_route_day(load_tables(spark, folder), load_runs(spark, folder), POLICY)
+
+
 def transfer_rows_readme_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill under the documented rule that an override of 0 excludes the item."""
     return _backfill(spark, folder, POLICY.with_(zero_override="exclude"))
@@ -170,11 +176,12 @@ def bind_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that would create no request, with how many lines they received."""
-    keys = _run_keys(spark, folder)
-    tables = load_tables(spark, folder)
-    sizes = lookup_sizes(tables, POLICY, keys, runs.run_headers(tables, keys))
-    rows = runs.transfer_rows_for_runs(tables, keys, POLICY, sizes)
-    return runs.empty_runs(keys, runs.bind_runs(tables, keys, sizes.runs, headers_small=sizes.headers), rows)
+    return runs.empty_runs(load_tables(spark, folder), _run_keys(spark, folder), POLICY)
+
+
+def run_start_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each requested run reports at its start, unusable dates included."""
+    return runs.run_start_report(load_runs(spark, folder), policy=POLICY)
 
 
 def run_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,6 +314,29 @@ def late_receipts_to_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_receipts(load_tables(spark, folder), stamped, POLICY)
 
 
+# Audits of sent requests -----------------------------------------------------
+
+
+def sent_request_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs sent twice, sent without a stamp, or stamped without a request."""
+    return audit.sent_request_audit(load_stored_requests(spark, folder), load_sync_state(spark, folder))
+
+
+def source_shortages(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of which requests ask for more than the source received that day."""
+    return audit.source_shortages(load_stored_requests(spark, folder), load_tables(spark, folder))
+
+
+def request_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose request lines would differ if a stored run were sent again now."""
+    return audit.request_line_changes(load_stored_requests(spark, folder), load_tables(spark, folder), POLICY)
+
+
+def outsized_receipt_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer rows received in over 20 times the item's usual quantity."""
+    return audit.outsized_receipt_quantities(load_tables(spark, folder), POLICY.source_whs, POLICY)
+
+
 # Data quality --------------------------------------------------------------
 
 

@@ -14,10 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packshift.functions.dates import local_yesterday, parse_iso_date, utc_wall_clock
+from packshift.functions.dates import instant_to_utc_wall_clock, local_yesterday, parse_iso_date, utc_wall_clock
 from packshift.operators.allocation import LookupSizes, lookup_sizes
 from packshift.operators.joins import join_small
-from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows
+from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, moves, to_transfer_rows, within_keys
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
@@ -49,6 +49,25 @@ def invalid_run_dates(transfer_runs: DataFrame, now: datetime | str, policy: Pol
     )
 
 
+def run_start_report(transfer_runs: DataFrame, now: datetime | str | None = None, policy: Policy = Policy()) -> DataFrame:
+    """What each run reports when it starts: mode and dates as asked, the day it
+    uses, and whether a date was given that could not be used.
+
+    Runs start at ``now``, or at their own ``requested_at`` without it. A NULL or
+    empty ``date_from`` asks for yesterday and gives no warning.
+    """
+    parsed = parse_iso_date(F.col("date_from"))
+    started = instant_to_utc_wall_clock(F.col("requested_at")) if now is None else utc_wall_clock(now)
+    return transfer_runs.select(
+        "run_id",
+        "mode",
+        "date_from",
+        "date_to",
+        F.coalesce(parsed, local_yesterday(started, policy.zone)).alias("receipt_date"),
+        ((F.coalesce("date_from", F.lit("")) != "") & parsed.isNull()).alias("date_warning"),
+    )
+
+
 def distinct_runs(resolved: DataFrame) -> DataFrame:
     """One row per run, with what its request rows say about it."""
     return resolved.groupBy(*RUN_KEY).agg(
@@ -123,23 +142,33 @@ def transfer_rows_for_runs(
     to_whs) in one job. Runs sharing a day and source each get the full
     allocation; nothing splits stock between destinations."""
     sizes = sizes or lookup_sizes(tables, policy, runs, run_headers(tables, runs))
-    bound = bind_runs(tables, runs, sizes.runs, headers_small=sizes.headers)
+    needed = within_keys(tables, run_headers(tables, runs, sizes.runs))
+    bound = bind_runs(needed, runs, sizes.runs, headers_small=sizes.headers)
     rounded = apply_rules(bound, tables, policy, sizes)
     return to_transfer_rows(rounded, F.col("from_whs"), F.col("to_whs"), policy, keep=["target_date"]).select(
         "target_date", *TRANSFER_COLUMNS
     )
 
 
-def empty_runs(runs: DataFrame, bound: DataFrame, rows: DataFrame) -> DataFrame:
-    """Runs without any transfer row, with how many lines they received."""
-    received = bound.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("received_lines"))
-    with_rows = rows.select(*RUN_KEY).distinct()
+def empty_runs(tables: Tables, runs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Runs without any transfer row, with how many lines they received.
+
+    One pass over the lines counts both what a run received and what moves.
+    """
+    sizes = lookup_sizes(tables, policy, runs, run_headers(tables, runs))
+    needed = within_keys(tables, run_headers(tables, runs, sizes.runs))
+    bound = bind_runs(needed, runs, sizes.runs, headers_small=sizes.headers)
+    counted = (
+        apply_rules(bound, tables, policy, sizes, keep_unmatched=True)
+        .groupBy(*RUN_KEY)
+        .agg(F.count(F.lit(1)).alias("received"), F.count_if(F.col("group_found") & moves()).alias("moving"))
+    )
     return (
         runs.select(*RUN_KEY)
         .distinct()
-        .join(with_rows, RUN_KEY, "left_anti")
-        .join(received, RUN_KEY, "left")
-        .select(*RUN_KEY, F.coalesce(F.col("received_lines"), F.lit(0)).cast("long").alias("received_lines"))
+        .join(counted, RUN_KEY, "left")
+        .where(F.coalesce("moving", F.lit(0)) == 0)
+        .select(*RUN_KEY, F.coalesce("received", F.lit(0)).cast("long").alias("received_lines"))
     )
 
 

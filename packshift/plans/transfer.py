@@ -55,6 +55,16 @@ def day_headers(tables: Tables, day: dt.date | str | None = None, header_cols: l
     return header
 
 
+def within_keys(tables: Tables, headers: DataFrame) -> Tables:
+    """``tables`` with receipt lines cut to the range of receipt keys in ``headers``.
+
+    Receipt keys mostly rise with time, so the range bounds the part of the line
+    table that holds the lines of these receipts, and it reaches the scan.
+    """
+    keys = headers.agg(F.min("doc_entry").alias("low"), F.max("doc_entry").alias("high")).first()
+    return replace(tables, receipt_line=tables.receipt_line.where(F.col("doc_entry").between(keys["low"], keys["high"])))
+
+
 def receipt_lines(
     tables: Tables,
     day: dt.date | str | None = None,
@@ -172,11 +182,7 @@ def transfer_rows(
     source = policy.source_whs if source is None else source
     destination = policy.destination_whs if destination is None else destination
     sizes = lookup_sizes(tables, policy, headers=day_headers(tables, day))
-    # Receipt keys mostly rise with time, so a day's keys bound the part of the
-    # line table that holds its lines.
-    keys = day_headers(tables, day).agg(F.min("doc_entry").alias("low"), F.max("doc_entry").alias("high")).first()
-    within = replace(tables, receipt_line=tables.receipt_line.where(F.col("doc_entry").between(keys["low"], keys["high"])))
-    lines = receipt_lines(within, day, source, headers_small=sizes.headers)
+    lines = receipt_lines(within_keys(tables, day_headers(tables, day)), day, source, headers_small=sizes.headers)
     rounded = apply_rules(lines, tables, policy, sizes)
     return (
         to_transfer_rows(rounded, source, destination, policy)
@@ -203,3 +209,17 @@ def transfer_rows_all_dates(
     return to_transfer_rows(rounded, source, destination, policy, keep=["target_date"]).select(
         "target_date", *TRANSFER_COLUMNS
     )
+
+
+def transfer_rows_by_route_day(tables: Tables, routes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Transfer rows of every receipt day on every route (from_whs, to_whs) in ``routes``.
+
+    The rules do not depend on the destination, so they run once per line; the
+    rows then meet the routes that start at their warehouse.
+    """
+    routes = routes.select("from_whs", "to_whs").distinct()
+    sources = routes.select(F.col("from_whs").alias("whs_code")).distinct()
+    lines = receipt_lines(tables).join(sources, "whs_code", "left_semi").withColumnRenamed("create_date", "target_date")
+    rounded = apply_rules(lines, tables, policy)
+    rows = to_transfer_rows(rounded, F.col("whs_code"), F.lit(None).cast("string"), policy, keep=["target_date"])
+    return rows.drop("to_whs").join(routes, "from_whs").select("target_date", *TRANSFER_COLUMNS)

@@ -408,6 +408,100 @@ FROM received r
 LEFT JOIN sent s ON s.card_code IS NOT DISTINCT FROM r.card_code
 """
 
+TRANSFER_ROWS_BY_ROUTE_DAY = RULE_STAGES + """
+SELECT r.create_date AS target_date, r.doc_entry, r.line_num, r.item_code, CAST(r.qty AS DECIMAL(19, 2)) AS quantity,
+       t.from_whs, t.to_whs, r.received_2dp AS received_qty, CAST(r.factor AS DECIMAL(19, 6)) AS factor_used
+FROM rounded r
+JOIN (SELECT DISTINCT from_whs, to_whs FROM transfer_runs) t ON t.from_whs = r.whs_code
+WHERE r.qty > 0
+"""
+
+SENT_REQUEST_AUDIT = """
+WITH sending AS (
+    SELECT target_date, from_whs, to_whs, created_at,
+           SUM(COALESCE(list_sum(list_transform(lines, lambda x: x.quantity)), 0)) AS asked
+    FROM stored_request
+    GROUP BY ALL
+), sent AS (
+    SELECT target_date, from_whs, to_whs, COUNT(*) AS sendings, SUM(asked) - arg_min(asked, created_at) AS repeated
+    FROM sending
+    GROUP BY ALL
+), stamped AS (
+    SELECT target_date, from_whs, to_whs, COUNT(*) AS stamps, MAX(line_count) AS line_count FROM sync_state GROUP BY ALL
+)
+SELECT target_date, from_whs, to_whs, COALESCE(sendings, 0) AS sendings, COALESCE(stamps, 0) AS stamps,
+       CASE WHEN sendings > 1 THEN 'sent_twice' WHEN sendings = 1 AND stamps IS NULL THEN 'unstamped'
+            WHEN sendings = 1 THEN 'ok' WHEN line_count > 0 THEN 'missing' ELSE 'empty' END AS finding,
+       COALESCE(repeated, 0) AS repeat_quantity
+FROM sent
+FULL JOIN stamped USING (target_date, from_whs, to_whs)
+"""
+
+SOURCE_SHORTAGES = """
+WITH asked AS (
+    SELECT request_id, target_date, from_whs, unnest(lines) AS line FROM stored_request
+), requested AS (
+    SELECT target_date, from_whs, line.item_code AS item_code, COUNT(DISTINCT request_id) AS requests,
+           SUM(COALESCE(line.quantity, 0)) AS requested_quantity
+    FROM asked
+    WHERE line.item_code IS NOT NULL
+    GROUP BY ALL
+), once AS (
+    SELECT DISTINCT ON (doc_entry, line_num) * FROM receipt_line
+), received AS (
+    SELECT h.create_date, l.whs_code, l.item_code, SUM(COALESCE(l.quantity, 0)) AS quantity
+    FROM once l
+    JOIN receipt_header h ON h.doc_entry = l.doc_entry
+    GROUP BY ALL
+)
+SELECT q.target_date, q.from_whs, q.item_code, q.requests, COALESCE(r.quantity, 0) AS received_quantity,
+       q.requested_quantity, q.requested_quantity - COALESCE(r.quantity, 0) AS shortage
+FROM requested q
+LEFT JOIN received r ON r.create_date = q.target_date AND r.whs_code = q.from_whs AND r.item_code = q.item_code
+WHERE q.requested_quantity > COALESCE(r.quantity, 0)
+"""
+
+REQUEST_LINE_CHANGES = RULE_STAGES + """
+, last AS (
+    SELECT target_date, from_whs, to_whs, MAX(created_at) AS created_at FROM stored_request GROUP BY ALL
+), unnested AS (
+    SELECT s.target_date, s.from_whs, s.to_whs, unnest(s.lines) AS line
+    FROM stored_request s
+    JOIN last USING (target_date, from_whs, to_whs, created_at)
+), stored AS (
+    SELECT target_date, from_whs, to_whs, line.item_code AS item_code, COUNT(*) AS n,
+           SUM(COALESCE(line.quantity, 0)) AS units,
+           list_sort(list(CAST(COALESCE(line.quantity, 0) AS DECIMAL(25, 6)))) AS quantities
+    FROM unnested
+    WHERE line.item_code IS NOT NULL
+    GROUP BY ALL
+), present AS (
+    SELECT t.target_date, t.from_whs, t.to_whs, r.item_code, COUNT(*) AS n, SUM(r.qty) AS units,
+           list_sort(list(CAST(r.qty AS DECIMAL(25, 6)))) AS quantities
+    FROM rounded r
+    JOIN last t ON t.target_date = r.create_date AND t.from_whs = r.whs_code
+    WHERE r.qty > 0
+    GROUP BY ALL
+)
+SELECT target_date, from_whs, to_whs, item_code, COALESCE(s.n, 0) AS stored_lines, COALESCE(p.n, 0) AS current_lines,
+       COALESCE(s.units, 0) AS stored_quantity, COALESCE(p.units, 0) AS current_quantity
+FROM stored s
+FULL JOIN present p USING (target_date, from_whs, to_whs, item_code)
+WHERE s.quantities IS DISTINCT FROM p.quantities
+"""
+
+OUTSIZED_RECEIPT_QUANTITIES = RULE_STAGES + """
+, once AS (
+    SELECT DISTINCT ON (doc_entry, line_num) item_code, quantity FROM receipt_line
+), usual AS (
+    SELECT item_code, quantile_disc(quantity, 0.5) AS usual_quantity FROM once WHERE quantity > 0 GROUP BY item_code
+)
+SELECT t.target_date, t.doc_entry, t.line_num, t.item_code, t.received_6dp AS received_qty6, u.usual_quantity, t.quantity
+FROM transfer t
+JOIN usual u ON u.item_code = t.item_code
+WHERE t.received_6dp > 20 * u.usual_quantity
+"""
+
 # Job name -> reference SQL, for the jobs whose result SQL states exactly.
 BY_JOB = {
     "transfer_rows": TRANSFER_ROWS,
@@ -441,4 +535,9 @@ BY_JOB = {
     "source_table_load": SOURCE_TABLE_LOAD,
     "daily_transfer_summary": DAILY_TRANSFER_SUMMARY,
     "supplier_transfer_share": SUPPLIER_TRANSFER_SHARE,
+    "transfer_rows_by_route_day": TRANSFER_ROWS_BY_ROUTE_DAY,
+    "sent_request_audit": SENT_REQUEST_AUDIT,
+    "source_shortages": SOURCE_SHORTAGES,
+    "request_line_changes": REQUEST_LINE_CHANGES,
+    "outsized_receipt_quantities": OUTSIZED_RECEIPT_QUANTITIES,
 }

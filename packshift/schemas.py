@@ -107,6 +107,20 @@ SYNC_STATE = _schema(
     ("written_at", TimestampType()),
 )
 
+# Transfer requests as the receiver holds them.
+STORED_REQUEST = _schema(
+    ("request_id", LongType()),
+    ("target_date", DateType()),
+    ("from_whs", StringType()),
+    ("to_whs", StringType()),
+    ("comments", StringType()),
+    ("created_at", TimestampType()),
+    (
+        "lines",
+        ArrayType(_schema(("line_num", IntegerType()), ("item_code", StringType()), ("quantity", MEASURE))),
+    ),
+)
+
 # The seven tables the transfer query reads, in load order.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "receipt_header": RECEIPT_HEADER,
@@ -122,6 +136,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
 RUN_SCHEMAS: dict[str, StructType] = {
     "transfer_runs": TRANSFER_RUNS,
     "sync_state": SYNC_STATE,
+    "stored_request": STORED_REQUEST,
 }
 
 REQUEST_LINE = StructType(

@@ -82,6 +82,10 @@ def load_sync_state(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sync_state")
 
 
+def load_stored_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stored_request")
+
+
 def load_report(tables: Tables) -> DataFrame:
     """One row per input table: rows read (copies included) and rows whose
     first column is NULL. All counts come from a single scan per table."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packshift.operators.allocation import LookupSizes, lookup_sizes
-from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows
+from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows, within_keys
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def rows_exported_between(
     if after is not None:
         window = window & (F.col("exported_at") > F.lit(after))
     header = header.where(window).select("doc_entry", F.col("create_date").alias("target_date"))
-    lines = tables.receipt_line.where(F.col("whs_code") == F.lit(policy.source_whs)).select(
+    lines = within_keys(tables, header).receipt_line.where(F.col("whs_code") == F.lit(policy.source_whs)).select(
         "doc_entry", "line_num", "item_code", "quantity"
     )
     rounded = apply_rules(lines.join(header, "doc_entry"), tables, policy, sizes or lookup_sizes(tables, policy))

@@ -19,6 +19,7 @@ TABLES = [
     "uom_conversion",
     "transfer_runs",
     "sync_state",
+    "stored_request",
 ]
 
 
