@@ -1,14 +1,16 @@
-"""Daily incremental job: add transfer rows for receipts exported since the last run.
-
-Run k handles receipts whose ``exported_at`` lies in ``(C[k-1], C[k]]`` and
-appends their transfer rows tagged ``new_in_run = k``. The export-time window
-reaches the Parquet scan as a range filter, so a run reads only new receipts.
-
-Every run is safe to repeat. Its rows are appended by one write job, which
-the output committer publishes whole; a run whose rows are already present is
-not written again, and the last processed cut-off is recorded afterwards in
-an append-only state table. Rerunning a finished run therefore adds nothing,
-and a run stopped between its two writes is completed by the next attempt.
+"""Incremental job: add transfer rows for receipts exported since the last run.
+
+Each run handles the receipts exported after the last recorded cut-off, up to
+its own, and appends their transfer rows tagged ``new_in_run``. The start comes
+from what is stored, never from the caller's list of cut-offs, so a changed list
+neither skips nor repeats a receipt. The export-time window and the range of
+receipt keys in it reach the Parquet scans, so a run reads little beyond what is new.
+
+Every run is safe to repeat. Its rows are appended by one write job, which the
+output committer publishes whole, below a folder that names the run and its
+cut-off; the cut-off is also recorded afterwards in an append-only state table,
+which covers runs without rows. A run stopped between its two writes is
+therefore known to be done, and repeating a finished run adds nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from packshift.operators.allocation import LookupSizes, lookup_sizes
 from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows, within_keys
@@ -25,6 +28,8 @@ from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
 STATE_SCHEMA = "run INT, cutoff TIMESTAMP"
+# Folder levels of the row table: the run and its cut-off in microseconds.
+RUN_FOLDERS = ["new_in_run", "upto_us"]
 
 
 def period_cutoffs(receipt_header: DataFrame, months: int = 1) -> list[datetime]:
@@ -47,11 +52,13 @@ def period_cutoffs(receipt_header: DataFrame, months: int = 1) -> list[datetime]
     return cutoffs
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path``, or an empty one before its first append."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -77,65 +84,46 @@ def rows_exported_between(
     )
 
 
-def run_once(
+def last_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """The last run and the cut-off up to which receipts are handled, as one row."""
+    stored = _read(spark, f"{root}/rows", "new_in_run INT, upto_us BIGINT").distinct()
+    known = _read(spark, f"{root}/state", STATE_SCHEMA).unionByName(
+        stored.select(F.col("new_in_run").alias("run"), F.timestamp_micros("upto_us").alias("cutoff"))
+    )
+    return known.agg(F.max("run").alias("run"), F.max("cutoff").alias("cutoff"))
+
+
+def append_rows(rows: DataFrame, run: int, cutoff: datetime, root: str) -> None:
+    """Publish the rows of one run, tagged with the run and its cut-off."""
+    tagged = rows.withColumn("new_in_run", F.lit(run)).withColumn("upto_us", F.unix_micros(F.lit(cutoff)))
+    tagged.write.mode("append").partitionBy(*RUN_FOLDERS).parquet(f"{root}/rows")
+
+
+def run_upto(
     spark: SparkSession,
     tables: Tables,
-    cutoffs: list[datetime],
-    k: int,
+    cutoff: datetime,
     root: str,
     policy: Policy = Policy(),
     sizes: LookupSizes | None = None,
 ) -> bool:
-    """Run number ``k`` (1-based) over ``cutoffs``; False when it had already finished."""
-    finished, written = finished_runs(spark, root)
-    if k in finished:
+    """Handle receipts exported since the last run, up to ``cutoff``; False when none can be new."""
+    last = last_cutoff(spark, root).first()
+    if last["cutoff"] is not None and cutoff <= last["cutoff"]:
         return False
-    _run(spark, tables, cutoffs, k, root, policy, sizes, k in written)
-    return True
-
-
-def _run(
-    spark: SparkSession,
-    tables: Tables,
-    cutoffs: list[datetime],
-    k: int,
-    root: str,
-    policy: Policy,
-    sizes: LookupSizes | None,
-    rows_stored: bool,
-) -> None:
-    if not rows_stored:
-        after = cutoffs[k - 2] if k > 1 else None
-        rows = rows_exported_between(tables, after, cutoffs[k - 1], policy, sizes)
-        rows.withColumn("new_in_run", F.lit(k)).write.mode("append").parquet(f"{root}/rows")
-    state = spark.createDataFrame([(k,)], "run INT").withColumn("cutoff", F.lit(cutoffs[k - 1]))
+    run = (last["run"] or 0) + 1
+    append_rows(rows_exported_between(tables, last["cutoff"], cutoff, policy, sizes), run, cutoff, root)
+    state = spark.createDataFrame([(run,)], "run INT").withColumn("cutoff", F.lit(cutoff))
     state.write.mode("append").parquet(f"{root}/state")
-
-
-def finished_runs(spark: SparkSession, root: str) -> tuple[set[int], set[int]]:
-    """(runs recorded in the state table, runs whose rows are stored)."""
-    done = _read(spark, f"{root}/state", STATE_SCHEMA).select("run").distinct()
-    stored = _read(spark, f"{root}/rows", "new_in_run INT").select(F.col("new_in_run").alias("run")).distinct()
-    tagged = done.select("run", F.lit(True).alias("finished")).unionByName(
-        stored.select("run", F.lit(False).alias("finished"))
-    )
-    rows = tagged.collect()
-    return {r["run"] for r in rows if r["finished"]}, {r["run"] for r in rows if not r["finished"]}
-
-
-def last_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    """The last processed run and cut-off recorded in the state table."""
-    state = _read(spark, f"{root}/state", STATE_SCHEMA)
-    return state.agg(F.max("run").alias("run"), F.max("cutoff").alias("cutoff"))
+    return True
 
 
 def run_all(
     spark: SparkSession, tables: Tables, cutoffs: list[datetime], root: str, policy: Policy = Policy()
 ) -> DataFrame:
-    """Run every cut-off in order (skipping finished runs); return the table."""
+    """Run every cut-off in order, skipping those already covered; return the table."""
     sizes = lookup_sizes(tables, policy)
-    finished, written = finished_runs(spark, root)
-    for k in range(1, len(cutoffs) + 1):
-        if k not in finished:
-            _run(spark, tables, cutoffs, k, root, policy, sizes, k in written)
-    return spark.read.parquet(f"{root}/rows")
+    for cutoff in sorted(cutoffs):
+        run_upto(spark, tables, cutoff, root, policy, sizes)
+    schema = rows_exported_between(tables, None, datetime(1970, 1, 2), policy, sizes).schema
+    return _read(spark, f"{root}/rows", schema.add("new_in_run", IntegerType()))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import datetime
 
 from packshift.entrypoints import DEFAULT_DAY
 from packshift.operators.ordering import sort_request_order
 from packshift.plans.transfer import transfer_rows, transfer_rows_all_dates
 from packshift.policy import Policy
 from packshift.sources.tables import load_tables
+from packshift.streaming.incremental import rows_exported_between
 
 
 def plan_text(df) -> str:
@@ -55,3 +57,8 @@ def test_flagship_broadcasts_a_small_day_of_headers(spark, sf001):
         assert "hashpartitioning(doc_entry" in unbounded
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_incremental_run_reads_only_the_keys_of_new_receipts(spark, sf0001):
+    plan = plan_text(rows_exported_between(load_tables(spark, sf0001), datetime(2026, 6, 1), datetime(2026, 6, 8)))
+    assert "GreaterThanOrEqual(doc_entry," in plan and "LessThanOrEqual(doc_entry," in plan

@@ -50,15 +50,13 @@ def test_incremental_equals_backfill_for_any_cutoffs_and_reruns(spark, sf0001):
     expected = rows_of(transfer_rows_all_dates(tables))
     cutoffs = incremental.period_cutoffs(tables.receipt_header, months=5)
     root = tempfile.mkdtemp(prefix="packshift-incr-")
-    incremental.run_once(spark, tables, cutoffs, 1, root)
-    assert not incremental.run_once(spark, tables, cutoffs, 1, root)  # finished: adds nothing
+    assert incremental.run_upto(spark, tables, cutoffs[0], root)
+    assert not incremental.run_upto(spark, tables, cutoffs[0], root)  # finished: adds nothing
     # A run stopped after writing its rows but before recording its cut-off.
-    incremental.rows_exported_between(tables, cutoffs[0], cutoffs[1]).withColumn(
-        "new_in_run", F.lit(2)
-    ).write.mode("append").parquet(f"{root}/rows")
-    table = incremental.run_all(spark, tables, cutoffs, root)
+    incremental.append_rows(incremental.rows_exported_between(tables, cutoffs[0], cutoffs[1]), 2, cutoffs[1], root)
+    # The next start uses another list: one cut-off lies in a finished window, the others are new.
+    changed = [datetime(2025, 3, 15), datetime(2026, 2, 10), cutoffs[-1]]
+    table = incremental.run_all(spark, tables, changed, root)
     assert rows_of(table) == expected
+    assert {r.new_in_run for r in table.select("new_in_run").distinct().collect()} == {1, 2, 3, 4}
     assert incremental.last_cutoff(spark, root).first().cutoff == cutoffs[-1]
-    other = tempfile.mkdtemp(prefix="packshift-incr-")
-    monthly = [datetime(2024, 12, 1)] + incremental.period_cutoffs(tables.receipt_header, months=1)
-    assert rows_of(incremental.run_all(spark, tables, monthly, other)) == expected
