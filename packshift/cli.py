@@ -8,18 +8,21 @@ Test mode is the default and writes nothing; ``--prod`` wins when both modes
 are given. Without ``--runs-table`` one run is made from the arguments (the
 day from ``--date_from``, else yesterday in the warehouse's zone, and the
 route from ``--from-whs``/``--to-whs``); with it, every row of the
-``transfer_runs`` table is a run. ``--date_to`` is accepted and reported but,
-as in the daily job, never narrows the run.
+``transfer_runs`` table is a run. Each run's mode and dates are logged before
+it starts, with a warning when its date is unusable and yesterday takes its
+place. ``--date_to`` is only logged; as in the daily job, it never narrows the run.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from packshift.plans.job import choose_mode, run_job
+from packshift.plans.runs import run_start_report
 from packshift.policy import Policy
 from packshift.session import build_session, ensure_shared_dir
 from packshift.sinks.delivery import AcceptingReceiver, HttpReceiver
@@ -27,6 +30,9 @@ from packshift.sources.tables import load_runs, load_sync_state, load_tables
 from packshift.schemas import TRANSFER_RUNS
 
 
+log = logging.getLogger("packshift")
+
+
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="packshift", description="Goods-receipt transfer job")
     parser.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
@@ -53,7 +59,17 @@ def single_run(spark: SparkSession, args: argparse.Namespace, mode: str):
     return spark.createDataFrame([row], TRANSFER_RUNS)
 
 
+def log_start(transfer_runs: DataFrame, now: str, mode: str) -> None:
+    """Log what each run was asked for, and warn where its date cannot be used."""
+    for run in run_start_report(transfer_runs, now).toLocalIterator():
+        log.info("run %s: mode %s, date_from %s, date_to %s", run.run_id, mode, run.date_from, run.date_to)
+        if run.date_warning:
+            log.warning("run %s: date_from %r is unusable, taking %s", run.run_id, run.date_from, run.receipt_date)
+
+
 def main(argv: list[str] | None = None) -> int:
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     args = parse_args(argv)
     mode = choose_mode(args.prod, args.test)
     now = args.now or datetime.now(timezone.utc).isoformat()
@@ -61,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     shared = ensure_shared_dir(spark)
     tables = load_tables(spark, args.tables)
     transfer_runs = load_runs(spark, args.tables) if args.runs_table else single_run(spark, args, mode)
+    log_start(transfer_runs, now, mode)
     options = {}
     if mode == "prod":
         if args.endpoint:

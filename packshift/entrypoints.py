@@ -346,13 +346,12 @@ def source_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write valid lines and quarantined lines to separate tables; return the quarantine."""
+    """Write valid and quarantined lines apart from each other; return the quarantine."""
     ensure_shared_dir(spark)
     tables = load_tables(spark, folder)
     sizes = lookup_sizes(tables, POLICY)
-    valid, quarantine = quality.validate_receipt_lines(tables, POLICY, sizes.item, sizes.item_group)
-    root = fresh_dir(spark, "validated")
-    return quality.write_validated(valid, quarantine, f"{root}/valid", f"{root}/quarantine")[1]
+    judged = quality.judge_receipt_lines(tables, POLICY, sizes.item, sizes.item_group)
+    return quality.write_validated(judged, f"{fresh_dir(spark, 'validated')}/lines")[1]
 
 
 def receipt_line_issues(spark: SparkSession, folder: str) -> DataFrame:

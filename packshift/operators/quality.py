@@ -77,22 +77,17 @@ def _issue_flags() -> dict[str, Column]:
     }
 
 
-def validate_receipt_lines(
-    tables: Tables, policy: Policy = Policy(), item_small: bool = True, group_small: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Split raw receipt lines into (valid, quarantine).
+def judge_receipt_lines(
+    tables: Tables, policy: Policy = Policy(), item_small: bool = False, group_small: bool = False
+) -> DataFrame:
+    """Every raw receipt line with the ``reason`` why it can never transfer.
 
-    A quarantined row carries the first reason that applies: no_header,
-    no_item, no_group, null_quantity, non_positive_quantity. Copies of a line
-    are judged one by one; valid plus quarantined rows equal the input rows.
+    The reason is the first that applies: no_header, no_item, no_group,
+    null_quantity, non_positive_quantity; NULL for usable lines. Copies of a
+    line are judged one by one.
     """
-    flagged = _flag_lines(tables, policy, item_small, group_small).withColumn("reason", _reason(_issue_flags()))
-    line_cols = [f.name for f in RECEIPT_LINE.fields]
-    valid = flagged.where(F.col("reason").isNull()).select(*line_cols)
-    quarantine = flagged.where(F.col("reason").isNotNull()).select(
-        "doc_entry", "line_num", "item_code", "whs_code", "quantity", "reason"
-    )
-    return valid, quarantine
+    flagged = _flag_lines(tables, policy, item_small, group_small)
+    return flagged.select(*[f.name for f in RECEIPT_LINE.fields], _reason(_issue_flags()).alias("reason"))
 
 
 def receipt_line_issues(
@@ -181,15 +176,16 @@ def uom_conversion_conflicts(uom: DataFrame, uom_conversion: DataFrame) -> DataF
     )
 
 
-def write_validated(
-    valid: DataFrame, quarantine: DataFrame, valid_path: str, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write valid and quarantined lines to two new tables; return both read back.
+def write_validated(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write judged lines once, parted by ``outcome``; return (valid, quarantine) read back.
 
-    The paths must not exist yet; each table is written by one job and
-    published whole by the output committer.
+    ``path`` must not exist yet. One job writes both parts, so the lines are
+    judged once, and the output committer publishes them together.
     """
-    valid.write.mode("errorifexists").parquet(valid_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    spark = valid.sparkSession
-    return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
+    parted = judged.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
+    parted.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = judged.sparkSession.read.schema(parted.schema).parquet(path)
+    valid = stored.where("outcome = 'valid'").drop("outcome", "reason")
+    return valid, stored.where("outcome = 'quarantined'").select(
+        "doc_entry", "line_num", "item_code", "whs_code", "quantity", "reason"
+    )

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from packshift.operators.quality import validate_receipt_lines, write_validated
+from packshift.operators.quality import judge_receipt_lines, write_validated
 from packshift.sources.tables import SchemaMismatch, load_tables, read_table
 
 
@@ -29,9 +29,9 @@ def test_column_of_another_type_fails_the_load(spark, sf0001):
 
 def test_valid_and_quarantined_rows_add_up(spark, odd):
     tables = load_tables(spark, odd)
-    valid, quarantine = validate_receipt_lines(tables)
+    judged = judge_receipt_lines(tables)
     folder = tempfile.mkdtemp(prefix="packshift-valid-")
-    valid, quarantine = write_validated(valid, quarantine, f"{folder}/valid", f"{folder}/quarantine")
+    valid, quarantine = write_validated(judged, f"{folder}/lines")
     assert valid.count() + quarantine.count() == tables.receipt_line.count()
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"no_header", "no_item", "no_group", "null_quantity", "non_positive_quantity"}
