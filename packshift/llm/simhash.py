@@ -64,7 +64,8 @@ class Forest:
     """BK-trees over the distinct values of many drawers, built together."""
 
     def __init__(self, values: np.ndarray, drawers: np.ndarray):
-        self.values = values
+        # Unsigned: bit counts of negative numbers are those of their absolute value.
+        self.values = values = values.view(np.uint64)
         _, first, where = np.unique(drawers, return_index=True, return_inverse=True)
         self.root = first[where]
         at, active = self.root.copy(), np.flatnonzero(self.root != np.arange(len(values)))

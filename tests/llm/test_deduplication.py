@@ -15,7 +15,7 @@ from corpus_rows import WORD, documents, null_first
 from packshift.llm.components import connected_components, smallest_reachable
 from packshift.llm.exact_dedup import deduplicate
 from packshift.llm.line_dedup import drop_repeated_lines
-from packshift.llm.simhash import near_duplicates, one_of_each_group
+from packshift.llm.simhash import fingerprint_links, near_duplicates, one_of_each_group
 from packshift.llm.suffix_array import common_prefixes, suffix_array
 from packshift.llm.suffix_dedup import SHARD_BYTES, remove_repeated_strings
 
@@ -71,6 +71,19 @@ def test_fingerprints_within_three_bits_are_linked(docs):
     assert kept.columns == docs.columns and kept.count() == len(first)
 
 
+def test_links_count_the_highest_bit_like_all_others(spark):
+    rng = random.Random(9)
+    values = [rng.getrandbits(64) for _ in range(200)]
+    values += [v ^ 1 << 63 ^ 1 << rng.randrange(63) ^ rng.choice([0, 1 << rng.randrange(63)]) for v in values]
+    prints = np.array(values, np.uint64)
+    label = smallest_reachable(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 3), len(values))
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in prints.view(np.int64).tolist()], "print bigint"), radius=3)
+    component = {r.vertex: r.component for r in connected_components(links).collect()}
+    got = [component.get(v, v) for v in prints.view(np.int64).tolist()]
+    assert len(set(label.tolist())) == 200 and len(set(got)) == 200
+    assert len(set(zip(label.tolist(), got, strict=True))) == 200
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(5)
     names = rng.sample(range(10_000), 400)
