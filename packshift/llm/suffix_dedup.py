@@ -6,8 +6,9 @@ anchor form a piece of text. Pieces meet by anchor, first as hashes: an anchor
 that occurs once is done, and pieces equal in full repeat the first of them.
 Where an anchor has different pieces around it, their texts are gathered in
 shards. Each shard gets a suffix array and its common prefixes, which show equal
-strings; an anchor with more text than one shard is merged over its shards by
-binary search. At the end every document learns which bytes to drop.
+strings. Anchors that a sample finds crowded are spread over all tasks. Where an
+anchor has more than one shard, each writes the strings it saw first, and these
+are merged by string. At the end every document learns which bytes to drop.
 
 Defined results: null text counts as empty. Documents come in order of their id,
 nulls first; of rows with one id, the text hash decides. Rows equal in id and
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packshift.llm.common import stage
@@ -34,6 +35,13 @@ GRAM = 24
 CHUNK_BYTES = 1 << 19
 SHARD_BYTES = 1 << 21
 NULL_ID = -(1 << 63)
+# One text in so many is searched for crowded anchors. Any anchor beyond the
+# most crowded ones has less than one in MOST_CROWDED of all pieces.
+SAMPLED = 64
+MOST_CROWDED = 100_000
+STRING_ROWS = 1 << 16
+
+PIECES = "anchor bigint, id bigint, piece bigint, digest bigint, repeats boolean, crowded boolean"
 
 # A piece's key holds 24 bits of the text hash, 32 of its start, 7 of its strings.
 _SIG, _START, _COUNT = 39, 7, (1 << 7) - 1
@@ -68,7 +76,7 @@ def anchored_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return grams[place[first]], place[first], first, np.diff(np.append(first, n))
 
 
-def _pieces(length: int):
+def _pieces(length: int, crowded: np.ndarray):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [[], [], [], []]
@@ -89,9 +97,8 @@ def _pieces(length: int):
                     out[3].append(whole.view(np.int64))
             if out[0]:
                 columns = [np.concatenate(c) for c in out]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (*columns, _repeats_here(*columns))], ["anchor", "id", "piece", "digest", "repeats"]
-                )
+                columns += [_repeats_here(*columns), np.isin(columns[0], crowded)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "piece", "digest", "repeats", "crowded"])
 
     return pieces
 
@@ -124,32 +131,38 @@ def _equal_an_earlier(anchor: np.ndarray, key: np.ndarray, piece: np.ndarray, di
 
 
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the pieces in a partition: which repeat another, which are still open."""
-    names, parts = ["anchor", "id", "piece", "repeats"], []
+    """Of the pieces in a partition: which repeat another, which are still open.
+
+    Other pieces of a crowded anchor are in other partitions, so it stays open.
+    """
+    names, parts = ["anchor", "id", "piece", "repeats", "crowded"], []
     for batch in batches:
         settled = pa.compute.filter(batch, batch.column("repeats"))
         yield settled.select(names)
-        parts.append([c.to_numpy() for c in pa.compute.filter(batch, pa.compute.invert(batch.column("repeats"))).columns[:4]])
+        left = pa.compute.filter(batch, pa.compute.invert(batch.column("repeats")))
+        parts.append([left.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "id", "piece", "digest", "crowded")])
     if not sum(len(p[0]) for p in parts):
         return
-    anchor, key, piece, digest = (np.concatenate(c) for c in zip(*parts, strict=True))
+    anchor, key, piece, digest, crowded = (np.concatenate(c) for c in zip(*parts, strict=True))
     del parts
     order = np.lexsort((piece, key, digest, anchor))
-    anchor, key, piece, digest = anchor[order], key[order], piece[order], digest[order]
+    anchor, key, piece, digest, crowded = anchor[order], key[order], piece[order], digest[order], crowded[order]
     first, again = _equal_an_earlier(anchor, key, piece, digest)
     group = np.cumsum(np.concatenate([[True], anchor[1:] != anchor[:-1]])) - 1
-    keep = again | first & (np.bincount(group, weights=first)[group] > 1)
-    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (anchor, key, piece, again)], names)
+    keep = again | first & (crowded | (np.bincount(group, weights=first)[group] > 1))
+    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (anchor, key, piece, again, crowded)], names)
 
 
 def _shard_repeats(length: int, shard_bytes: int):
-    def search(shard: list[tuple[int, int, int, bytes]], earlier: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Repeated strings of a shard as (id, sig, start); strings of its last anchor.
+    names = ["id", "sig", "start", "stop", "string"]
 
-        ``earlier`` has the sorted strings that former shards saw of the first
-        anchor. Pieces come in order, so what is found there came first.
+    def search(shard: list[tuple[int, int, int, bytes, bool]], before: int | None, after: int | None) -> Iterator[pa.RecordBatch]:
+        """Ranges that strings seen earlier in the shard cover, without ``string``.
+
+        Strings seen first follow with their bytes if other shards have the same
+        anchor: crowded ones, and those of the rows ``before`` and ``after``.
         """
-        texts = [t for *_, t in shard]
+        texts = [row[3] for row in shard]
         codes, array, rank = suffix_array(texts)
         shared = common_prefixes(codes, array, rank)
         sizes = np.array([len(t) + 1 for t in texts])
@@ -165,74 +178,84 @@ def _shard_repeats(length: int, shard_bytes: int):
         order = np.lexsort((start[who] + inside[at], sig[who], keys[who], group[at]))
         at, ordered = at[order], group[at][order]
         repeated = np.concatenate([[False], ordered[1:] == ordered[:-1]])
-        data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-        strings = lambda p: np.ascontiguousarray(
-            np.concatenate([np.lib.stride_tricks.sliding_window_view(data, length)[p], np.ones((len(p), 1), np.uint8)], axis=1)
-        ).view(f"S{length + 1}").ravel()
-        anchors = np.array([s[0] for s in shard])
-        if len(earlier):
-            mine = np.flatnonzero(~repeated & (anchors[owner[at]] == anchors[0]))
-            found = strings(at[mine])
-            near = np.minimum(np.searchsorted(earlier, found), len(earlier) - 1)
-            seen = earlier[near] == found
-            # All strings equal to one seen earlier are repeats.
-            repeated |= np.isin(ordered, ordered[mine[seen]])
-        last = np.flatnonzero(~repeated & (anchors[owner[at]] == anchors[-1]))
-        kept = np.sort(strings(at[last])) if len(last) else np.empty(0, f"S{length + 1}")
-        if len(earlier) and anchors[0] == anchors[-1]:
-            kept = np.sort(np.concatenate([earlier, kept]))
         gone = at[repeated]
         who = owner[gone]
-        return [keys[who], sig[who], start[who] + inside[gone]], kept
+        yield covered(keys[who], sig[who], start[who] + inside[gone])
+        elsewhere = np.array([s[4] or s[0] in (before, after) for s in shard])
+        fresh = np.sort(at[~repeated & elsewhere[owner[at]]])
+        data = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"\0".join(texts) + b"\0", np.uint8), length)
+        for k in range(0, len(fresh), STRING_ROWS):
+            part = fresh[k : k + STRING_ROWS]
+            who = owner[part]
+            begin = start[who] + inside[part]
+            ends = np.arange(len(part) + 1, dtype=np.int32) * length
+            strings = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(data[part].tobytes())])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (keys[who], sig[who], begin, begin + length)), strings], names)
+
+    def covered(*found: np.ndarray) -> pa.RecordBatch:
+        key, sig, start = (c[o] for o in [np.lexsort(found[::-1])] for c in found)
+        fresh = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (sig[1:] != sig[:-1]) | (start[1:] != start[:-1] + 1)])[: len(key)])
+        last = np.append(fresh[1:], len(key))[: len(fresh)] - 1
+        columns = [pa.array(c) for c in (key[fresh], sig[fresh], start[fresh], start[last] + length)]
+        return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(fresh), pa.binary())], names)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.empty(0, f"S{length + 1}")
-        shard, size, earlier = [], 0, none
-
-        def result(found: list[np.ndarray]) -> pa.RecordBatch:
-            key, sig, start = (c[o] for o in [np.lexsort(found[::-1])] for c in found)
-            fresh = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (sig[1:] != sig[:-1]) | (start[1:] != start[:-1] + 1)])[: len(key)])
-            last = np.append(fresh[1:], len(key))[: len(fresh)] - 1
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (key[fresh], sig[fresh], start[fresh], start[last] + length)], ["id", "sig", "start", "stop"])
-
+        shard, size, before = [], 0, None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "piece", "text")), strict=True):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "piece", "text", "crowded")), strict=True):
                 if shard and row[:3] == shard[-1][:3]:
                     continue  # the same document again
                 if size >= shard_bytes:
-                    found, kept = search(shard, earlier)
-                    yield result(found)
-                    earlier = kept if row[0] == shard[-1][0] else none
-                    shard, size = [], 0
+                    yield from search(shard, before, row[0])
+                    shard, size, before = [], 0, shard[-1][0]
                 shard.append(row)
                 size += len(row[3])
         if shard:
-            yield result(search(shard, earlier)[0])
+            yield from search(shard, before, None)
 
     return repeats
 
 
-def repeated_ranges(rows: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def crowded_anchors(rows: DataFrame, length: int, shard_bytes: int, sampled: int = SAMPLED) -> np.ndarray:
+    """Anchors whose different pieces fill about half a shard or more.
+
+    They are estimated from one text in ``sampled``. A wrong guess costs time,
+    not results.
+    """
+    pieces = rows.where(F.col("sig") % sampled == 0).mapInArrow(_pieces(length, np.empty(0, np.int64)), PIECES)
+    contents = pieces.where("not repeats").groupBy("anchor").agg(F.countDistinct("digest").alias("n"))
+    many = contents.where(F.col("n") * (sampled * length) > shard_bytes / 2).where("n > 1")
+    return np.array([r["anchor"] for r in many.orderBy(F.desc("n"), "anchor").limit(MOST_CROWDED).collect()], np.int64)
+
+
+def repeated_ranges(rows: DataFrame, length: int, shard_bytes: int = SHARD_BYTES, sampled: int = SAMPLED) -> DataFrame:
     """Byte ranges (id, sig, start, stop) that strings seen earlier cover."""
-    pieces = rows.mapInArrow(_pieces(length), "anchor bigint, id bigint, piece bigint, digest bigint, repeats boolean")
-    meets = F.when(F.col("repeats"), F.xxhash64("id", "piece")).otherwise(F.col("anchor"))
+    pieces = rows.mapInArrow(_pieces(length, crowded_anchors(rows, length, shard_bytes, sampled)), PIECES)
+    meets = F.when(F.col("repeats"), F.xxhash64("id", "piece")).when(F.col("crowded"), F.xxhash64("anchor", "digest")).otherwise(F.col("anchor"))
     sorted_out = stage(
-        pieces.repartition(meets).mapInArrow(_sort_out, "anchor bigint, id bigint, piece bigint, repeats boolean"), "repeated-pieces"
+        pieces.repartition(meets).mapInArrow(_sort_out, "anchor bigint, id bigint, piece bigint, repeats boolean, crowded boolean"),
+        "repeated-pieces",
     )
     sig = F.shiftright("piece", _SIG)
     start = F.shiftright("piece", _START).bitwiseAND(F.lit(0xFFFFFFFF))
     stop = start + F.col("piece").bitwiseAND(F.lit(_COUNT)) + (length - 1)
     equal = sorted_out.where("repeats").select("id", sig.alias("sig"), start.alias("start"), stop.alias("stop"))
-    wanted = sorted_out.where("not repeats").groupBy("id", sig.alias("sig")).agg(F.collect_list(F.struct("anchor", "piece", start.alias("start"), stop.alias("stop"))).alias("open"))
+    place = F.struct("anchor", "piece", "crowded", start.alias("start"), stop.alias("stop"))
+    wanted = sorted_out.where("not repeats").groupBy("id", sig.alias("sig")).agg(F.collect_list(place).alias("open"))
     bytes_of = lambda p: F.substring(F.col("raw"), (p["start"] + 1).cast("int"), (p["stop"] - p["start"]).cast("int"))
-    cut = F.transform("open", lambda p: F.struct(p["anchor"].alias("anchor"), p["piece"].alias("piece"), bytes_of(p).alias("text")))
+    cut = F.transform("open", lambda p: F.struct(p["anchor"].alias("anchor"), p["piece"].alias("piece"), p["crowded"].alias("crowded"), bytes_of(p).alias("text")))
     around = rows.withColumn("raw", F.encode("text", "UTF-8")).join(wanted, ["id", "sig"]).select("id", F.explode(cut).alias("p")).select("id", "p.*")
-    unequal = (
-        around.repartition("anchor")
+    searched = stage(
+        around.repartition(F.when(F.col("crowded"), F.xxhash64("id", "piece")).otherwise(F.col("anchor")))
         .sortWithinPartitions("anchor", "id", "piece")
-        .mapInArrow(_shard_repeats(length, shard_bytes), "id bigint, sig bigint, start bigint, stop bigint")
+        .mapInArrow(_shard_repeats(length, shard_bytes), "id bigint, sig bigint, start bigint, stop bigint, string binary"),
+        "searched-shards",
     )
-    return equal.unionByName(unequal)
+    # A string is there once per shard at most; all but the first repeat it.
+    nth = F.rank().over(Window.partitionBy("string").orderBy("id", "sig", "start"))
+    merged = searched.where("string is not null").withColumn("nth", nth).where("nth > 1")
+    ranges = ["id", "sig", "start", "stop"]
+    return equal.unionByName(searched.where("string is null").select(ranges)).unionByName(merged.select(ranges))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,11 +280,17 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    length: int = 100,
+    id_column: str = "doc_id",
+    text: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+    sampled: int = SAMPLED,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
-    ``shard_bytes`` is about how much text one suffix array covers.
+    ``shard_bytes`` is about how much text one suffix array covers; one text in
+    ``sampled`` is searched for anchors that need more than one.
     """
     if not 2 * GRAM <= length <= GRAM + 126:
         raise ValueError(f"length must be {2 * GRAM} to {GRAM + 126} bytes")
@@ -273,7 +302,7 @@ def remove_repeated_strings(
         F.shiftrightunsigned(F.xxhash64(body), 40).alias("sig"),
         body.alias("text"),
     )
-    ranges = stage(repeated_ranges(rows.drop("doc_id"), length, shard_bytes), "repeated-ranges")
+    ranges = stage(repeated_ranges(rows.drop("doc_id"), length, shard_bytes, sampled), "repeated-ranges")
     gone = ranges.groupBy("id", "sig").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return (

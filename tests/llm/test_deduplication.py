@@ -8,16 +8,18 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
-from corpus_rows import WORD, documents, null_first
+from corpus_rows import WORD, documents, null_first, prose
+from pyspark.sql import functions as F
 
 from packshift.llm.components import connected_components, smallest_reachable
 from packshift.llm.exact_dedup import deduplicate
 from packshift.llm.line_dedup import drop_repeated_lines
 from packshift.llm.simhash import fingerprint_links, near_duplicates, one_of_each_group
 from packshift.llm.suffix_array import common_prefixes, suffix_array
-from packshift.llm.suffix_dedup import SHARD_BYTES, remove_repeated_strings
+from packshift.llm.suffix_dedup import PIECES, SHARD_BYTES, _pieces, _shard_repeats, crowded_anchors, remove_repeated_strings
 
 ROWS = documents()
 
@@ -105,8 +107,9 @@ def test_suffix_arrays_and_common_prefixes():
             assert text[before : before + n] == text[at : at + n] and text[before : before + n + 1] != text[at : at + n + 1]
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 300])  # small shards split anchors
-def test_strings_seen_earlier_are_removed(docs, shard_bytes):
+# Small shards split anchors; a full sample finds the crowded ones.
+@pytest.mark.parametrize(("shard_bytes", "sampled"), [(SHARD_BYTES, 64), (300, 1 << 24), (300, 1)])
+def test_strings_seen_earlier_are_removed(docs, shard_bytes, sampled):
     seen, expected = set(), {}
     order = lambda r: (null_first(r[0]), r[1] or "")
     for doc_id, text in sorted({r[:2] for r in ROWS}, key=order):
@@ -118,10 +121,24 @@ def test_strings_seen_earlier_are_removed(docs, shard_bytes):
             seen.add(raw[i : i + 100])
         left = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
         expected[doc_id, text] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest())
-    got = Counter(tuple(r) for r in remove_repeated_strings(docs, shard_bytes=shard_bytes).collect())
+    got = Counter(tuple(r) for r in remove_repeated_strings(docs, shard_bytes=shard_bytes, sampled=sampled).collect())
     assert got == Counter((r[0], *expected[r[:2]]) for r in ROWS)
 
 
+def test_texts_around_a_common_passage_are_searched_in_many_tasks(spark):
+    passage = prose(40, 1)
+    docs = spark.createDataFrame([(i, f"{prose(20, 100 + i)} {passage} {prose(20, 900 + i)}") for i in range(300)], "id bigint, text string")
+    rows = docs.select("id", F.lit(0).cast("bigint").alias("sig"), "text")
+    crowded = crowded_anchors(rows, 100, 3000, sampled=1)
+    pieces = rows.mapInArrow(_pieces(100, crowded), PIECES).where("not repeats")
+    largest = pieces.where("not crowded").groupBy("anchor").agg(F.countDistinct("digest").alias("n")).agg(F.max("n")).first()[0]
+    assert len(crowded) and largest * 100 <= 3000
+    texts = [(7, i, i << 7 | 1, prose(40, i).encode()[:120], True) for i in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*texts, strict=True)], ["anchor", "id", "piece", "text", "crowded"])
+    strings = [s for b in _shard_repeats(100, 1000)(iter([batch])) for s in b.column("string").to_pylist() if s]
+    assert sorted(strings) == sorted(t[k : k + 100] for *_, t, _ in texts for k in range(21))
+
+
 def test_empty_tables_give_empty_results(no_docs):
     for operator in (deduplicate, drop_repeated_lines, near_duplicates, remove_repeated_strings):
         assert operator(no_docs).count() == 0
