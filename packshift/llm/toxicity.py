@@ -3,7 +3,8 @@
 Words with digits or signs for letters, dots or spaces between letters, or
 letters drawn out are read as a noisy channel: every character may stand for
 several letters or none. A Viterbi search over these readings, under a character
-language model counted over the whole corpus, restores the likeliest words.
+language model counted over the whole corpus, restores the likeliest words. In
+runs of single letters the model also tells where words may begin and end.
 Restored texts are then scored by terms that mark toxic documents.
 
 Defined results: a null or empty text has no terms and gets the score of a
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +35,8 @@ EDGES = ".,;:!?\"'()[]{}<>*#%&|$-_/\\=~`"
 LETTERS = 27  # 0 is the word's edge, 1 to 26 are a to z
 LONGEST_WORD = 24
 READINGS = 6
+RUN_PART = 64  # over twice the longest word, so each word is whole in some part
+UNLIKELY_BREAK = -6.0  # log odds of a word's edge against none
 SPACED = re.compile(r"(?<!\S)(?:[^\s\w]?[\w@$!|+*][ ._*-]+){2,}[\w@$!|+*](?!\w)")
 DRAWN_OUT = re.compile(r"(.)\1\1")
 
@@ -72,8 +75,9 @@ def language_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 class Restorer:
     """Likeliest plain readings of disguised words under a language model."""
 
-    def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
+    def __init__(self, model: np.ndarray, wanted: Container[str] = ()):
+        """``wanted`` are the squeezed words to look for inside runs of letters."""
+        self.model, self.wanted = model.tolist(), wanted
         self.readings = lru_cache(maxsize=200_000)(self._readings)
 
     def _readings(self, word: str) -> tuple[str, ...]:
@@ -114,9 +118,32 @@ class Restorer:
                 self._read(word, read)
         if sum(len(w) == 1 for w in words) > 1:
             for spaced in SPACED.finditer(lowered):
-                self._read("".join(spaced[0].split()), read)
+                run = "".join(spaced[0].split())
+                self._read(run, read)
+                self._read_run(run, read)
         return plain, read
 
+    def _breaks(self, letters: str) -> list[int]:
+        """Places in a run of letters where a word may begin or end."""
+        m, c = self.model, [0, 0, *(ord(x) - 96 for x in letters), 0]
+        odds = lambda a, b, x, y: m[a][b][0] + m[b][0][x] + m[0][x][y] - m[a][b][x] - m[b][x][y]
+        inside = [i for i in range(1, len(letters)) if odds(*c[i : i + 4]) > UNLIKELY_BREAK]
+        return [0, *inside, len(letters)]
+
+    def _read_run(self, run: str, into: set[str]) -> None:
+        """Wanted words in a run of letters of any length, read in overlapping parts."""
+        run = re.sub(r"(.)\1{2,}", r"\1\1", run)
+        for at in range(0, max(1, len(run) - RUN_PART // 2), RUN_PART // 2):
+            part = run[at : at + RUN_PART]
+            if sum("a" <= c <= "z" for c in part) * 3 < len(part):
+                continue
+            for letters in self.readings(part):
+                places = self._breaks(letters)
+                # The ends of a part are edges of words only at the ends of the run.
+                places = places[at > 0 : len(places) - (at + RUN_PART < len(run))]
+                words = (letters[a:b] for i, a in enumerate(places) for b in places[i + 1 : i + 1 + LONGEST_WORD] if 2 < b - a <= LONGEST_WORD)
+                into.update(w for w in words if squeezed(w) in self.wanted)
+
     def _read(self, word: str, into: set[str]) -> None:
         word = re.sub(r"(.)\1{2,}", r"\1\1", word).strip(".,;:?\"'")
         if 2 < len(word) <= LONGEST_WORD and sum("a" <= c <= "z" for c in word) * 3 >= len(word):
@@ -179,7 +206,7 @@ def score_toxicity(
     read_as = {squeezed(w): w for w in weights}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model)
+        restorer = Restorer(model, read_as)
         for batch in batches:
             scores = []
             for value in batch.column("text"):
