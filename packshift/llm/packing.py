@@ -9,7 +9,8 @@ left of the gaps again. Every piece then finds its place from its rank among the
 pieces of its length, which tasks count for themselves and one small table of
 counts makes global.
 
-Defined results: null text counts as empty and gives its end mark alone. Texts
+Defined results: null text counts as empty and gives its end mark alone. Tokens
+that the vocabulary adds whole, such as ``<|endoftext|>``, get their one id. Texts
 longer than a sequence are cut so that only the first piece may be shorter.
 Repeated rows and null ids are packed like all others.
 """
@@ -17,6 +18,7 @@ Repeated rows and null ids are packed like all others.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from array import array
@@ -44,14 +46,18 @@ class WordCache(dict):
     """Token ids, as bytes, of words that follow a space, computed at first use.
 
     The split pattern never joins a space before a word to what precedes it, so
-    a text's ids are those of its parts between such places.
+    a text's ids are those of its parts between such places. Added tokens are
+    cut out first; the text on either side is split for itself.
     """
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: bytes, added: tuple[tuple[str, int], ...]):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = {token: array("I", [i]).tobytes() for token, i in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
 
     def encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -63,6 +69,11 @@ class WordCache(dict):
         return ids
 
     def tokens(self, text: str) -> bytes:
+        if self.cuts and self.cuts.search(text):
+            return b"".join(self.added.get(part) or self.plain_tokens(part) for part in self.cuts.split(text))
+        return self.plain_tokens(text)
+
+    def plain_tokens(self, text: str) -> bytes:
         if SPACE_BEFORE_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")
@@ -70,9 +81,15 @@ class WordCache(dict):
 
 
 @lru_cache(maxsize=1)
-def word_cache(vocabulary: bytes) -> WordCache:
+def word_cache(vocabulary: bytes, added: tuple[tuple[str, int], ...]) -> WordCache:
     """The cache of this Python worker, kept from task to task."""
-    return WordCache(vocabulary)
+    return WordCache(vocabulary, added)
+
+
+def added_tokens(vocabulary: str | Path) -> tuple[tuple[str, int], ...]:
+    """Tokens that are never split, from the JSON file beside the vocabulary."""
+    described = json.loads(Path(vocabulary).with_suffix(".json").read_text("utf-8"))
+    return tuple((t["content"], t["id"]) for t in described["added_tokens"])
 
 
 def token_pieces(
@@ -81,12 +98,12 @@ def token_pieces(
     """Pieces of at most ``capacity`` tokens: id, piece, start, length, CRC-32 of
     the ids, and ``task`` with the piece's ``place`` among equally long ones."""
     ship_package(docs.sparkSession)
-    ranks = Path(vocabulary).read_bytes()
+    ranks, added = Path(vocabulary).read_bytes(), added_tokens(vocabulary)
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text"))
     mark = array("I", [end]).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, task, seen = word_cache(ranks), TaskContext.get().partitionId(), defaultdict(int)
+        cache, task, seen = word_cache(ranks, added), TaskContext.get().partitionId(), defaultdict(int)
         names = ["piece", "start", "length", "ids_crc32", "task", "place"]
         for batch in batches:
             owner, out = [], []
