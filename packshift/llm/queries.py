@@ -1,8 +1,9 @@
 """Every corpus operator applied to a folder of tables.
 
-Each function takes the session and a folder with ``documents.parquet`` (and
-``labels.parquet`` for toxicity) and returns one row per document, or per piece
-of one, over whole tables and whole texts.
+Each function takes the session and a folder with ``documents.parquet``,
+``labels.parquet`` for toxicity and ``benchmark.parquet`` as the target of a
+draw. Most return one row per document, or per piece of one, over whole tables
+and whole texts.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packshift.llm import (
+    collocations,
     exact_dedup,
+    importance,
     language_id,
     line_dedup,
     packing,
+    passage_dedup,
     quality_rules,
     secret_scan,
     simhash,
@@ -103,3 +107,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; one fold of four is never learned from."""
     return language_id.identify_languages(read_table(spark, folder, "documents"), held_out=fold(4) == 2)
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), longest=3, least=10, best=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return importance.draw_by_importance(docs, target, percent=25, min_words=20, longest=2, buckets=10_000, seed=7)
+
+
+def without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50 words that an earlier one has."""
+    kept = passage_dedup.remove_shared_passages(read_table(spark, folder, "documents"), words=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
