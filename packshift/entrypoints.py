@@ -431,7 +431,13 @@ def streaming_transfer_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer rows produced by a stream over the receipt tables, read back."""
     ensure_shared_dir(spark)
     root = fresh_dir(spark, "stream")
-    return stream.run_to_completion(spark, folder, f"{root}/out", f"{root}/checkpoint", POLICY)
+    return stream.run_to_completion(spark, folder, root, POLICY)
+
+
+def live_transfer_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer rows as headers and lines arrive up to 7 days apart, and those that came later."""
+    ensure_shared_dir(spark)
+    return stream.run_live(spark, folder, fresh_dir(spark, "live"), POLICY)
 
 
 def incremental_transfer_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,16 @@ RECEIPT_LINE = _schema(
     ("free_txt", StringType()),
 )
 
+# Receipt lines with the time at which each reached the extract.
+RECEIPT_LINE_FEED = _schema(
+    ("doc_entry", LongType()),
+    ("line_num", IntegerType()),
+    ("item_code", StringType()),
+    ("quantity", MEASURE),
+    ("whs_code", StringType()),
+    ("arrived_at", TimestampType()),
+)
+
 ITEM = _schema(
     ("item_code", StringType()),
     ("item_name", StringType()),

@@ -6,32 +6,26 @@ from what is stored, never from the caller's list of cut-offs, so a changed list
 neither skips nor repeats a receipt. The export-time window and the range of
 receipt keys in it reach the Parquet scans, so a run reads little beyond what is new.
 
-Every run is safe to repeat. Its rows are appended by one write job, which the
-output committer publishes whole, below a folder that names the run and its
-cut-off; the cut-off is also recorded afterwards in an append-only state table,
-which covers runs without rows. A run stopped between its two writes is
-therefore known to be done, and repeating a finished run adds nothing.
+Every run is safe to repeat. Its rows go into a folder of their own, and only the
+record written afterwards, with the run's cut-off, makes it count as done and its
+rows readable. What a stopped run left behind is never read; the next start does
+that run anew, and repeating a finished run adds nothing.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from packshift.operators.allocation import LookupSizes, lookup_sizes
 from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows, within_keys
 from packshift.policy import Policy
+from packshift.sinks.runs import RunTables
 from packshift.sources.tables import Tables
 
-STATE_SCHEMA = "run INT, cutoff TIMESTAMP"
-# Folder levels of the row table: the run and its cut-off in microseconds.
-RUN_FOLDERS = ["new_in_run", "upto_us"]
-
-
 def period_cutoffs(receipt_header: DataFrame, months: int = 1) -> list[datetime]:
     """Month starts every ``months`` months after the earliest export, through
     the first one after the latest export, so the last run covers all.
@@ -52,16 +46,6 @@ def period_cutoffs(receipt_header: DataFrame, months: int = 1) -> list[datetime]
     return cutoffs
 
 
-def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The table at ``path``, or an empty one before its first append."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def rows_exported_between(
     tables: Tables,
     after: datetime | None,
@@ -84,46 +68,34 @@ def rows_exported_between(
     )
 
 
-def last_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    """The last run and the cut-off up to which receipts are handled, as one row."""
-    stored = _read(spark, f"{root}/rows", "new_in_run INT, upto_us BIGINT").distinct()
-    known = _read(spark, f"{root}/state", STATE_SCHEMA).unionByName(
-        stored.select(F.col("new_in_run").alias("run"), F.timestamp_micros("upto_us").alias("cutoff"))
-    )
-    return known.agg(F.max("run").alias("run"), F.max("cutoff").alias("cutoff"))
-
-
-def append_rows(rows: DataFrame, run: int, cutoff: datetime, root: str) -> None:
-    """Publish the rows of one run, tagged with the run and its cut-off."""
-    tagged = rows.withColumn("new_in_run", F.lit(run)).withColumn("upto_us", F.unix_micros(F.lit(cutoff)))
-    tagged.write.mode("append").partitionBy(*RUN_FOLDERS).parquet(f"{root}/rows")
+def last_cutoff(runs: RunTables) -> tuple[int, datetime | None]:
+    """The last finished run and the cut-off up to which receipts are handled."""
+    finished = runs.finished()
+    return (finished[-1].number, datetime.fromisoformat(finished[-1].note)) if finished else (0, None)
 
 
 def run_upto(
-    spark: SparkSession,
-    tables: Tables,
-    cutoff: datetime,
-    root: str,
-    policy: Policy = Policy(),
-    sizes: LookupSizes | None = None,
+    tables: Tables, cutoff: datetime, runs: RunTables, policy: Policy = Policy(), sizes: LookupSizes | None = None
 ) -> bool:
-    """Handle receipts exported since the last run, up to ``cutoff``; False when none can be new."""
-    last = last_cutoff(spark, root).first()
-    if last["cutoff"] is not None and cutoff <= last["cutoff"]:
+    """Handle receipts exported since the last run, up to ``cutoff``.
+
+    False when none can be new, or when another job finished this run first.
+    """
+    last, after = last_cutoff(runs)
+    if after is not None and cutoff <= after:
         return False
-    run = (last["run"] or 0) + 1
-    append_rows(rows_exported_between(tables, last["cutoff"], cutoff, policy, sizes), run, cutoff, root)
-    state = spark.createDataFrame([(run,)], "run INT").withColumn("cutoff", F.lit(cutoff))
-    state.write.mode("append").parquet(f"{root}/state")
-    return True
+    folder = runs.new_folder(last + 1)
+    rows = rows_exported_between(tables, after, cutoff, policy, sizes)
+    rows.withColumn("new_in_run", F.lit(last + 1)).write.parquet(f"{folder}/rows")
+    return runs.finish(last + 1, folder, cutoff.isoformat())
 
 
 def run_all(
     spark: SparkSession, tables: Tables, cutoffs: list[datetime], root: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Run every cut-off in order, skipping those already covered; return the table."""
-    sizes = lookup_sizes(tables, policy)
+    runs, sizes = RunTables(spark, root), lookup_sizes(tables, policy)
     for cutoff in sorted(cutoffs):
-        run_upto(spark, tables, cutoff, root, policy, sizes)
+        run_upto(tables, cutoff, runs, policy, sizes)
     schema = rows_exported_between(tables, None, datetime(1970, 1, 2), policy, sizes).schema
-    return _read(spark, f"{root}/rows", schema.add("new_in_run", IntegerType()))
+    return runs.read("rows", schema.add("new_in_run", IntegerType()))

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+from collections import Counter
+from dataclasses import replace
+from datetime import datetime, timedelta
+from itertools import groupby
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from packshift.plans.transfer import transfer_rows_all_dates
+from packshift.schemas import RECEIPT_HEADER, RECEIPT_LINE_FEED
+from packshift.sinks.runs import RunTables
 from packshift.sources.tables import load_tables
 from packshift.streaming import incremental, stream
-from support import as_multiset
+from support import as_multiset, make_frame, make_tables
 
 
 def rows_of(df):
@@ -34,13 +41,13 @@ def test_stream_equals_backfill_across_a_restart(spark, sf0001):
             ordered.where(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(headers_dir)
             line_parts.where(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(lines_dir)
 
-    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    root = f"{scratch}/stream"
     publish([1, 2])
-    stream.start(spark, headers_dir, lines_dir, tables, out, checkpoint, files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(out).count()
+    stream.start(spark, headers_dir, lines_dir, tables, root, files_per_trigger=1).awaitTermination()
+    first = stream.streamed_rows(spark, root).count()
     publish([3, 4])
-    stream.start(spark, headers_dir, lines_dir, tables, out, checkpoint, files_per_trigger=1).awaitTermination()
-    got = rows_of(spark.read.parquet(out))
+    stream.start(spark, headers_dir, lines_dir, tables, root, files_per_trigger=1).awaitTermination()
+    got = rows_of(stream.streamed_rows(spark, root))
     assert 0 < first < sum(got.values())
     assert got == expected
 
@@ -50,13 +57,79 @@ def test_incremental_equals_backfill_for_any_cutoffs_and_reruns(spark, sf0001):
     expected = rows_of(transfer_rows_all_dates(tables))
     cutoffs = incremental.period_cutoffs(tables.receipt_header, months=5)
     root = tempfile.mkdtemp(prefix="packshift-incr-")
-    assert incremental.run_upto(spark, tables, cutoffs[0], root)
-    assert not incremental.run_upto(spark, tables, cutoffs[0], root)  # finished: adds nothing
-    # A run stopped after writing its rows but before recording its cut-off.
-    incremental.append_rows(incremental.rows_exported_between(tables, cutoffs[0], cutoffs[1]), 2, cutoffs[1], root)
+    runs = RunTables(spark, root)
+    assert incremental.run_upto(tables, cutoffs[0], runs)
+    assert not incremental.run_upto(tables, cutoffs[0], runs)  # finished: adds nothing
+    # Two runs stopped while publishing: one left some of its rows, one all of them.
+    left = incremental.rows_exported_between(tables, cutoffs[0], cutoffs[1]).withColumn("new_in_run", F.lit(2))
+    left.limit(5).write.parquet(f"{runs.new_folder(2)}/rows")
+    left.write.parquet(f"{runs.new_folder(2)}/rows")
     # The next start uses another list: one cut-off lies in a finished window, the others are new.
     changed = [datetime(2025, 3, 15), datetime(2026, 2, 10), cutoffs[-1]]
     table = incremental.run_all(spark, tables, changed, root)
     assert rows_of(table) == expected
-    assert {r.new_in_run for r in table.select("new_in_run").distinct().collect()} == {1, 2, 3, 4}
-    assert incremental.last_cutoff(spark, root).first().cutoff == cutoffs[-1]
+    assert {r.new_in_run for r in table.select("new_in_run").distinct().collect()} == {1, 2, 3}
+    assert incremental.last_cutoff(runs) == (3, cutoffs[-1])
+
+
+def test_two_jobs_cannot_finish_one_run(spark):
+    runs = RunTables(spark, tempfile.mkdtemp(prefix="packshift-runs-"))
+    for n in (3, 4):
+        folder = runs.new_folder(1)
+        spark.range(n).write.parquet(f"{folder}/rows")
+        assert runs.finish(1, folder, str(n)) == (n == 3)
+    assert runs.read("rows", "id bigint").count() == 3 and [r.note for r in runs.finished()] == ["3"]
+
+
+HOUR = 3600
+# Seconds from the header's export to the line's arrival, and what becomes of the line.
+GAPS = {1: (0, "live"), 2: (168 * HOUR, "live"), 3: (-168 * HOUR, "live"), 4: (168 * HOUR + 1, "late"), 5: (-168 * HOUR - 1, "late"), 6: (-1400 * HOUR, "late"), 7: (None, None)}
+
+
+@pytest.mark.parametrize("order", ["as they come", "headers first", "lines first", "at once"])
+def test_halves_within_seven_days_are_live_however_they_are_cut(spark, order):
+    base = datetime(2026, 3, 2, 12)
+    tables = make_tables(
+        spark,
+        item=[{"item_code": "A", "group_code": 1, "override_pct": "100"}],
+        item_group=[{"group_code": 1, "markup_pct": "0"}],
+    )
+    headers = [(base, {"doc_entry": k, "create_date": "2026-03-02", "exported_at": base}) for k in GAPS if k != 7]
+    lines = []
+    for k, (gap, _) in GAPS.items():
+        at = base + timedelta(seconds=gap or 0)
+        line = {"doc_entry": k, "line_num": 0, "item_code": "A", "quantity": k, "whs_code": "999", "arrived_at": at}
+        lines += [(at, line)] * (2 if k == 2 else 1) + [(at, {**line, "whs_code": "100"})]
+    scratch = tempfile.mkdtemp(prefix="packshift-live-")
+    paths = [f"{scratch}/headers", f"{scratch}/lines"]
+    halves = [(at, row, paths[0], RECEIPT_HEADER) for at, row in headers] + [(at, row, paths[1], RECEIPT_LINE_FEED) for at, row in lines]
+    key = {"as they come": lambda h: h[0], "headers first": lambda h: h[2], "lines first": lambda h: h[2] == paths[0], "at once": lambda h: 0}[order]
+    groups = [list(g) for _, g in groupby(sorted(halves, key=key), key)]
+    for path, schema in zip(paths, (RECEIPT_HEADER, RECEIPT_LINE_FEED)):
+        make_frame(spark, schema, []).write.parquet(path)
+    for i, group in enumerate(groups):
+        for path, schema in zip(paths, (RECEIPT_HEADER, RECEIPT_LINE_FEED)):
+            rows = [row for _, row, where, _ in group if where == path]
+            if rows:
+                make_frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(path)
+        stream.start(spark, *paths, tables, f"{scratch}/out", within=stream.LIVE_WAIT).awaitTermination()
+        if i % 2:
+            stream.late_rows(spark, tables, f"{scratch}/out")  # listing in between changes nothing
+    found = [(r.doc_entry, r.ready_at, "live") for r in stream.streamed_rows(spark, f"{scratch}/out").collect()]
+    found += [(r.doc_entry, r.ready_at, "late") for r in stream.late_rows(spark, tables, f"{scratch}/out").collect()]
+    expected = [(k, base + timedelta(seconds=max(gap, 0)), outcome) for k, (gap, outcome) in GAPS.items() if outcome]
+    assert Counter(found) == Counter([*expected, expected[1]])
+
+
+def test_a_batch_stopped_before_its_record_is_done_again(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="packshift-stop-")
+    with monkeypatch.context() as stop:
+        stop.setattr(RunTables, "finish", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            stream.run_live(spark, sf0001, root)
+    got = stream.run_live(spark, sf0001, root)
+    tables = load_tables(spark, sf0001)
+    feed = spark.read.parquet(f"{sf0001}/receipt_line_feed.parquet")
+    fed = replace(tables, receipt_line=tables.receipt_line.limit(0).unionByName(feed.drop("arrived_at"), allowMissingColumns=True))
+    assert rows_of(got) == rows_of(transfer_rows_all_dates(fed))
+    assert {r.outcome for r in got.select("outcome").distinct().collect()} == {"live", "late"}
