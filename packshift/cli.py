@@ -2,7 +2,7 @@
 
     packshift --tables /data/erp [--date_from 2026-02-26] [--date_to ...]
               [--prod | --test] [--runs-table] [--store /shared/transfer-job]
-              [--endpoint https://erp.example/api] [--rehearse]
+              [--endpoint https://erp.example/api] [--login-user NAME] [--rehearse]
 
 Test mode is the default and writes nothing; ``--prod`` wins when both modes
 are given. Without ``--runs-table`` one run is made from the arguments (the
@@ -11,12 +11,17 @@ route from ``--from-whs``/``--to-whs``); with it, every row of the
 ``transfer_runs`` table is a run. Each run's mode and dates are logged before
 it starts, with a warning when its date is unusable and yesterday takes its
 place. ``--date_to`` is only logged; as in the daily job, it never narrows the run.
+
+With ``--login-user``, each start that has something to send logs in first. The
+password comes from the environment variable that ``--login-password-env`` names,
+so it stands in no command line and no log.
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +30,7 @@ from packshift.plans.job import choose_mode, run_job
 from packshift.plans.runs import run_start_report
 from packshift.policy import Policy
 from packshift.session import build_session, ensure_shared_dir
-from packshift.sinks.delivery import AcceptingReceiver, HttpReceiver
+from packshift.sinks.delivery import AcceptingReceiver, HttpReceiver, Login
 from packshift.sources.tables import load_runs, load_sync_state, load_tables
 from packshift.schemas import TRANSFER_RUNS
 
@@ -48,12 +53,30 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument(
         "--header", action="append", default=[], metavar="NAME=VALUE", help="header sent with each request, such as a login"
     )
+    parser.add_argument("--login-user", default=None, help="log in to the receiver as this user")
+    parser.add_argument("--login-company", default="", help="company database to log in to")
+    parser.add_argument(
+        "--login-password-env", default="PACKSHIFT_PASSWORD", metavar="NAME", help="environment variable with the password"
+    )
+    parser.add_argument("--take-over", action="store_true", help="finish at once what a killed start had begun")
     parser.add_argument("--rehearse", action="store_true", help="production run with an accepting receiver")
     parser.add_argument("--now", default=None, help="job clock, ISO 8601 UTC; default the current time")
     parser.add_argument("--force", action="store_true", help="send again even for stamped runs")
     return parser.parse_args(argv)
 
 
+def http_receiver(args: argparse.Namespace) -> HttpReceiver:
+    """The receiver at ``--endpoint``, with the login asked for."""
+    base, login = args.endpoint.rstrip("/"), None
+    if args.login_user:
+        password = os.environ.get(args.login_password_env)
+        if password is None:
+            raise SystemExit(f"--login-user needs the password in {args.login_password_env}")
+        login = Login(f"{base}/Login", args.login_user, password, args.login_company)
+    headers = tuple((name, value) for name, _, value in (h.partition("=") for h in args.header))
+    return HttpReceiver(f"{base}/InventoryTransferRequests", headers, login=login)
+
+
 def single_run(spark: SparkSession, args: argparse.Namespace, mode: str):
     row = (0, args.date_from, args.date_to, args.from_whs, args.to_whs, mode, None)
     return spark.createDataFrame([row], TRANSFER_RUNS)
@@ -81,15 +104,13 @@ def main(argv: list[str] | None = None) -> int:
     options = {}
     if mode == "prod":
         if args.endpoint:
-            options["receiver"] = HttpReceiver(
-                args.endpoint.rstrip("/") + "/InventoryTransferRequests",
-                tuple((name, value) for name, _, value in (h.partition("=") for h in args.header)),
-            )
+            options["receiver"] = http_receiver(args)
         elif args.rehearse:
             options["receiver"] = AcceptingReceiver()
         else:
             raise SystemExit("production mode needs --endpoint (or --rehearse)")
         options["force"] = args.force
+        options["take_over"] = args.take_over
     store = ""
     if mode == "prod":
         store = args.store or f"{shared}/transfer-job"
