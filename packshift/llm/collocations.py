@@ -10,26 +10,26 @@ phrases, most of all, never leave their task. Candidates outside the trie are
 added up per batch and meet by phrase. Every count is exact.
 
 Defined results: null text is empty, null language is ``und``. A-Z are
-lower-cased. Phrases never cross the marks in ``MARKS``. Repeated rows count as
+lower-cased. Phrases never cross line ends or any of ``.,;:!?``. Repeated rows count as
 often as they occur. Words compare by 64-bit hash.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from packshift.llm.common import stage
 from packshift.session import ship_package
 
-MARKS = r"[.,;:!?\x0A-\x0D]"
-PHRASE_WORD = r"[^\x20\x09]+"
+# A-Z become lower case, marks that no phrase crosses a line feed, tabs a space.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
 # The trie holds at most so many phrases, nominated by about so many documents.
 # Both change only how much is added up outside it.
 TRIE_PHRASES = 1 << 16
@@ -41,15 +41,33 @@ BREAK = np.int64(0)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def worded(text: Column) -> Column:
-    """Lower-cased words of a text, with a lone ``.`` wherever a mark is, and last."""
-    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.concat(F.regexp_replace(lower, MARKS, " . "), F.lit(" .")), F.lit(PHRASE_WORD), F.lit(0))
-
-
-def word_hash(lang: Column, word: Column) -> Column:
-    """One hash per language and word; breaks are 0."""
-    return F.when(word == ".", F.lit(0).cast("long")).otherwise(F.xxhash64(lang, word))
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each text, with ``BREAK`` at marks and at its end; after
+    each batch, one row with the distinct words in it and how often they occur."""
+    kind = pa.struct([("hash", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
+    names = ["words", "seen"]
+    for batch in batches:
+        known, texts = {}, []
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            words = text.as_py().encode().translate(LETTERS).replace(b"\n", b" . ").split(b" ")
+            words.append(b".")
+            hashes = known.setdefault(lang, {b".": int(BREAK), b"": -1})
+            for word in set(words):
+                if word not in hashes:
+                    hashes[word] = xxh3_64_intdigest(word, seed=xxh3_64_intdigest(lang)) >> 1 or 1
+            codes = np.fromiter(map(hashes.__getitem__, words), np.int64, len(words))
+            texts.append(codes[codes >= 0])
+        flat = np.concatenate([*texts, np.empty(0, np.int64)])
+        ends = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        yield pa.RecordBatch.from_arrays([lists, pa.nulls(len(texts), pa.list_(kind))], names)
+        kinds, counts = np.unique(flat, return_counts=True)
+        seen = [(h, lang, w.decode()) for lang, hashes in known.items() for w, h in hashes.items() if h > 0]
+        hashes, langs, words = zip(*seen, strict=True) if seen else ((), (), ())
+        n = counts[np.searchsorted(kinds, np.array(hashes, np.int64))]
+        columns = [pa.array(c, t) for c, t in ((hashes, pa.int64()), (langs, pa.string()), (words, pa.string()), (n, pa.int64()))]
+        table = pa.ListArray.from_arrays(pa.array([0, len(seen)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(kind)))
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.list_(pa.int64())), table], names)
 
 
 def phrase_hashes(words: np.ndarray) -> np.ndarray:
@@ -250,12 +268,15 @@ def mine_collocations(
     """The ``best`` collocations of each language: ``lang``, ``rank``, ``phrase``,
     its count ``a``, those of its parts ``l`` and ``r``, all words ``n``, ``score``."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.coalesce(docs[lang], F.lit("und")).alias("lang"), worded(docs[text]).alias("words"))
-    seen = rows.select("lang", F.explode("words").alias("word")).where("word <> '.'").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    rows = docs.select(F.coalesce(docs[lang], F.lit("und")).alias("lang"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    encoded = stage(
+        rows.mapInArrow(_encode, "words array<bigint>, seen array<struct<hash: bigint, lang: string, word: string, n: bigint>>"), "encoded-words"
+    )
+    seen = encoded.select(F.explode("seen").alias("s")).groupBy("s.hash", "s.lang", "s.word").agg(F.sum("s.n").alias("n"))
     seen = stage(seen, "counted-words")
     sizes = seen.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = seen.where(F.col("n") >= least).withColumn("hash", word_hash(F.col("lang"), F.col("word")))
-    texts = rows.select(F.transform("words", lambda w: word_hash(F.col("lang"), w)).alias("words"))
+    known = seen.where(F.col("n") >= least)
+    texts = encoded.where("words is not null").select("words")
     found = frequent_phrases(texts, known.select(F.array("hash").alias("phrase"), "n"), longest, least, trie_phrases)
     left = scored(found, 1_000_000).join(explained(found, percent), "phrase", "left_anti")
     spelled = (
