@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packshift.llm import line_dedup, packing, quality_rules, simhash, source_mixing
@@ -18,18 +18,33 @@ from packshift.llm.common import read_table, stage
 from packshift.llm.queries import VOCABULARY
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """The text and its id under their names, all but the text in ``doc``.
+
+    Steps add columns of their own; a document may have some of the same name.
+    """
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+
+
+def put_back(docs: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The ``columns`` that documents had before, but for the ``new`` ones."""
+    new = {"text": F.col("text"), **new}
+    return docs.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.quality_ledger(docs).where(quality_rules.passes("v1")).select(*docs.columns)
+    return put_back(quality_rules.quality_ledger(set_apart(docs)).where(quality_rules.passes("v1")), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat an earlier passage."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(set_apart(docs))
+    new = {}
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        cleaned = cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
+        new["n_chars"] = changed.cast(docs.schema["n_chars"].dataType)
+    return put_back(cleaned, docs.columns, **new)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
