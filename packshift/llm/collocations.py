@@ -7,7 +7,7 @@ array: one array holds where a state's followers begin, the other whose follower
 each slot is. Tasks advance the states of all text positions at once, word by
 word, and add up how often each is reached, so the occurrences of common
 phrases, most of all, never leave their task. Candidates outside the trie are
-added up per batch and meet by phrase. Every count is exact.
+added up per slice of text and meet by phrase. Every count is exact.
 
 Defined results: null text is empty, null language is ``und``. A-Z are
 lower-cased. Phrases never cross line ends or any of ``.,;:!?``. Repeated rows count as
@@ -37,6 +37,8 @@ NOMINATORS = 20_000
 # Bits of a sketch, in words of 64. One that fills up lets more candidates
 # through; their counts decide in any case.
 SKETCH_WORDS = 1 << 20
+# Text positions that a task looks at together.
+SLICE = 1 << 19
 BREAK = np.int64(0)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -171,22 +173,20 @@ def _count(length: int, trie: Trie, sketch: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.zeros(len(trie.base), np.int64)
         for batch in batches:
-            words = batch.column("words").flatten().to_numpy()
-            n = len(words) - length + 1
-            if n <= 0:
-                continue
-            at, states = trie.reach(words, length)
-            reached += np.bincount(states, minlength=len(reached))
-            usable = np.ones(n, bool)
-            usable[at] = False
-            for k in range(length):
-                usable &= words[k : k + n] != BREAK
-            spans = np.lib.stride_tricks.sliding_window_view(words, length)
-            others = spans[usable]
-            others = others[may_be_frequent(others[:, :-1])]
-            others = others[may_be_frequent(others[:, 1:])]
-            _, one, sums = np.unique(phrase_hashes(others), return_index=True, return_counts=True)
-            yield rows(others[one], sums)
+            flat = batch.column("words").flatten().to_numpy()
+            for start in range(0, len(flat) - length + 1, SLICE):
+                words = flat[start : start + SLICE + length - 1]
+                at, states = trie.reach(words, length)
+                reached += np.bincount(states, minlength=len(reached))
+                usable = np.ones(len(words) - length + 1, bool)
+                usable[at] = False
+                for k in range(length):
+                    usable &= words[k : k + len(usable)] != BREAK
+                others = np.lib.stride_tricks.sliding_window_view(words, length)[usable]
+                others = others[may_be_frequent(others[:, :-1])]
+                others = others[may_be_frequent(others[:, 1:])]
+                _, one, sums = np.unique(phrase_hashes(others), return_index=True, return_counts=True)
+                yield rows(others[one], sums)
         seen = reached[trie.state] > 0
         yield rows(trie.phrases[seen], reached[trie.state[seen]])
 
