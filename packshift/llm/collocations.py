@@ -37,7 +37,8 @@ NOMINATORS = 20_000
 # Bits of a sketch, in words of 64. One that fills up lets more candidates
 # through; their counts decide in any case.
 SKETCH_WORDS = 1 << 20
-# Text positions that a task looks at together.
+# Texts whose words a task holds together, and text positions it looks at together.
+TEXTS = 2000
 SLICE = 1 << 19
 BREAK = np.int64(0)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -45,10 +46,10 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word hashes of each text, with ``BREAK`` at marks and at its end; after
-    each batch, one row with the distinct words in it and how often they occur."""
+    a few of them, one row with the distinct words in these and how often they occur."""
     kind = pa.struct([("hash", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
     names = ["words", "seen"]
-    for batch in batches:
+    for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
         known, texts = {}, []
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
             words = text.as_py().encode().translate(LETTERS).replace(b"\n", b" . ").split(b" ")
