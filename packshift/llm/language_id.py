@@ -3,7 +3,7 @@
 Letters count in either case; every character adds its one-, two- and
 three-character suffix to the evidence. The matrix of log probabilities has one
 column per language and a fixed number of rows, so it is small enough to send
-to every task. Texts are scored whole, in batches, with numpy.
+to every task. Texts are scored whole with numpy, long ones part by part.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
 so is every text if there is nothing to learn from. Rows without an id or a
@@ -23,18 +23,17 @@ from packshift.session import ship_package
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 
 
-def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every n-gram, shape (orders, characters), and where texts start.
+def gram_buckets(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of every n-gram, shape (orders, characters), and where parts start.
 
-    Two line breaks before each text keep n-grams from reaching into the text
-    before; those places get the extra bucket, which has no weight.
+    The first two characters of a part only lead up to the others. They get the
+    extra bucket, which has no weight.
     """
-    padded = ["\n\n" + t.lower() for t in texts]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4")
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in padded])])[:-1]
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4")
+    starts = np.concatenate([[0], np.cumsum([len(t) for t in parts])])[:-1]
     one = codes * np.uint32(0x9E3779B1)
     two, three = one.copy(), one.copy()
     two[1:] += codes[:-1] * np.uint32(0x85EBCA6B)
@@ -45,17 +44,21 @@ def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, starts
 
 
-def in_chunks(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about CHARS_AT_ONCE characters."""
-    chunk, size = [], 0
-    for t in texts:
-        chunk.append(t)
-        size += len(t)
-        if size >= CHARS_AT_ONCE:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+def in_parts(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Lists of about CHARS_AT_ONCE characters: which text each part is of, and
+    the part in lower case after the two characters (or line breaks) before it."""
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        padded = "\n\n" + text.lower()
+        for at in range(2, len(padded), CHARS_AT_ONCE):
+            owners.append(i)
+            parts.append(padded[at - 2 : at + CHARS_AT_ONCE])
+            size += len(parts[-1])
+            if size >= CHARS_AT_ONCE:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +70,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_lang.setdefault(lang, []).append(text)
         for lang, texts in by_lang.items():
             total = counts.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
-            for chunk in in_chunks(texts):
-                total += np.bincount(gram_buckets(chunk)[0].ravel(), minlength=BUCKETS + 1)
+            for _, parts in in_parts(texts):
+                total += np.bincount(gram_buckets(parts)[0].ravel(), minlength=BUCKETS + 1)
     for lang, total in counts.items():
         found = np.flatnonzero(total[:BUCKETS])
         yield pa.RecordBatch.from_arrays(
@@ -104,18 +107,17 @@ def predict(texts: list[str | None], languages: list[str], weights: np.ndarray)
     """Language and its posterior probability for each text."""
     best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
     known = [i for i, t in enumerate(texts) if t and languages and any(map(str.isalpha, t))]
-    done = 0
-    for chunk in in_chunks([texts[i] for i in known]):
-        grams, starts = gram_buckets(chunk)
-        total = sum(np.add.reduceat(weights[order], starts, axis=0, dtype=np.float64) for order in grams)
-        total -= total.max(axis=1, keepdims=True)
-        chance = np.exp(total)
-        chance /= chance.sum(axis=1, keepdims=True)
-        rows, top = known[done : done + len(chunk)], chance.argmax(axis=1)
-        for k, i in enumerate(rows):
-            best[i] = languages[top[k]]
-        score[rows] = chance.max(axis=1)
-        done += len(chunk)
+    if not known:
+        return best, score
+    total = np.zeros((len(known), len(languages)))
+    for owners, parts in in_parts([texts[i] for i in known]):
+        grams, starts = gram_buckets(parts)
+        np.add.at(total, owners, sum(np.add.reduceat(weights[order], starts, axis=0, dtype=np.float64) for order in grams))
+    chance = np.exp(total - total.max(axis=1, keepdims=True))
+    chance /= chance.sum(axis=1, keepdims=True)
+    for i, top in zip(known, chance.argmax(axis=1), strict=True):
+        best[i] = languages[top]
+    score[known] = chance.max(axis=1)
     return best, score
 
 

@@ -6,8 +6,8 @@ text. The lines of all later ones go, overlapping windows merged.
 
 Defined results: null text counts as empty. Fewer than three lines with words
 have no window and stay. White space around a line is ignored when comparing.
-A document that loses lines loses its blank lines too; all others keep their
-text as it is. A null id comes before all others. Rows equal in id and text are
+Blank lines go only where the lines with words before and after them both do.
+A null id comes before all others. Rows equal in id and text are
 one document, so all of them lose the same lines.
 """
 
@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packshift.llm.common import let, stage
+from packshift.llm.common import WORD, let, stage
 
 WINDOW = 3
 
 
 def worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
 def _windows(lines: Column) -> Column:
@@ -74,11 +74,21 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     body = F.coalesce(F.col("doc")[text], F.lit(""))
     joined = rows.join(gone.hint("merge"), rows["doc"][id_column].eqNullSafe(gone["id"]) & (F.xxhash64(body) == gone["sig"]), "left")
 
-    def without(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    def without(lines: Column, worded: Column, gone: Column) -> Column:
+        """The lines but for those at places ``gone`` of ``worded``, and blanks between them."""
+
+        def passage(g: Column, i: Column) -> Column:
+            end = F.when(F.get(gone, i + 1) == g + 1, F.get(worded, g + 1) - 1).otherwise(F.get(worded, g))
+            return F.sequence(F.get(worded, g), end)
+
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(F.transform(gone, passage)))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    cleaned = F.when(F.col("gone").isNull(), F.col("doc")[text]).otherwise(let(worded_lines(body), without))
+    def clean(lines: Column) -> Column:
+        worded = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(WORD), i)), lambda i: i.isNotNull())
+        return let(worded, lambda w: let(F.sort_array("gone"), lambda gone: without(lines, w, gone)))
+
+    cleaned = F.when(F.col("gone").isNull(), F.col("doc")[text]).otherwise(let(F.split(body, "\n"), clean))
     return joined.select(
         *[(cleaned if c == text else F.col("doc")[c]).alias(c) for c in columns],
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines"),

@@ -40,18 +40,21 @@ def test_equal_texts_keep_the_longest_whatever_the_hashes_share(docs, hash_bits)
 
 
 def test_later_occurrences_of_three_lines_go(docs):
-    seen, expected = set(), {}
-    worded = lambda t: [line for line in (t or "").split("\n") if WORD.search(line)]
-    for doc_id, text in sorted({r[:2] for r in ROWS}, key=lambda r: (null_first(r[0]), r[1] or "")):
-        lines, gone = worded(text), set()
-        for i in range(len(lines) - 2):
-            window = tuple(line.strip(" \t\n\v\f\r") for line in lines[i : i + 3])
-            gone |= {i, i + 1, i + 2} if window in seen else set()
+    spaced = "\n\n".join(ROWS[8][1].split("\n")[:4])
+    extra = [(7000, f"one\n\ntwo\n\n{spaced}\n \nthree\n\n\nfour\n", None, None, None, None)]
+    rows, seen, expected = ROWS + extra, set(), {}
+    for doc_id, text in sorted({r[:2] for r in rows}, key=lambda r: (null_first(r[0]), r[1] or "")):
+        lines, gone = (text or "").split("\n"), set()
+        worded = [i for i, line in enumerate(lines) if WORD.search(line)]
+        for k in range(len(worded) - 2):
+            window = tuple(lines[i].strip(" \t\n\v\f\r") for i in worded[k : k + 3])
+            gone |= set(range(worded[k], worded[k + 2] + 1)) if window in seen else set()
             seen.add(window)
-        expected[doc_id, text] = ("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(gone))
-    got = drop_repeated_lines(docs)
+        expected[doc_id, text] = ("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(gone & set(worded)))
+    assert expected[extra[0][:2]] == ("one\n\ntwo\n\n \nthree\n\n\nfour\n", 4)
+    got = drop_repeated_lines(docs.unionByName(docs.sparkSession.createDataFrame(extra, docs.schema)))
     assert got.columns == ["doc_id", "text", "lang", "source", "row_id", "removed_lines"]
-    assert Counter((r.doc_id, r.text, r.removed_lines) for r in got.collect()) == Counter((r[0], *expected[r[:2]]) for r in ROWS)
+    assert Counter((r.doc_id, r.text, r.removed_lines) for r in got.collect()) == Counter((r[0], *expected[r[:2]]) for r in rows)
 
 
 def plain_fingerprint(text: str | None) -> int:
