@@ -1,13 +1,16 @@
 """Toxicity scores that see through disguised spelling.
 
 Words with digits or signs for letters, dots or spaces between letters, or
-letters drawn out are read as a noisy channel: every character may stand for
-several letters or none. A Viterbi search over these readings, under a character
-language model counted over the whole corpus, restores the likeliest words. In
-runs of single letters the model also tells where words may begin and end.
-Restored texts are then scored by terms that mark toxic documents.
-
-Defined results: a null or empty text has no terms and gets the score of a
+letters written twice are read as a noisy channel: every character may stand for
+several letters or none. One Viterbi search over this lattice, under a character
+language model counted over the whole corpus, finds the likeliest reading; another,
+over a trie, the terms that mark toxic documents. A term is restored if it is
+about as likely as the likeliest reading. In runs of single letters the model
+also tells where words may begin and end. Documents are scored by their terms.
+
+Defined results: words of digits and signs alone are numbers and never read. A
+doubled spelling that clean labelled texts use is a word of its own ("good" is
+not "god"). A null or empty text has no terms and gets the score of a
 document without evidence. Without labelled rows of both kinds every score is 0.
 """
 
@@ -15,14 +18,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packshift.llm.common import stage
 from packshift.session import ship_package
 
 # Letters that each sign may stand for.
@@ -33,12 +38,12 @@ STANDS_FOR = {
 BETWEEN = set("!?.-_*'`~,:;/\\|+")
 EDGES = ".,;:!?\"'()[]{}<>*#%&|$-_/\\=~`"
 LETTERS = 27  # 0 is the word's edge, 1 to 26 are a to z
-LONGEST_WORD = 24
-READINGS = 6
-RUN_PART = 64  # over twice the longest word, so each word is whole in some part
+SHORTEST_TERM = 3  # letters of a term that disguised words are searched for
+UNLIKELY_READING = -8.0  # log odds of a term against the likeliest reading
 UNLIKELY_BREAK = -6.0  # log odds of a word's edge against none
 SPACED = re.compile(r"(?<!\S)(?:[^\s\w]?[\w@$!|+*][ ._*-]+){2,}[\w@$!|+*](?!\w)")
-DRAWN_OUT = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
+NUMBER = re.compile(r"[^a-z]*[0-9][^a-z]*")
 
 _CODES = np.zeros(256, np.int64)
 _CODES[ord("a") : ord("z") + 1] = _CODES[ord("A") : ord("Z") + 1] = np.arange(1, 27)
@@ -72,91 +77,123 @@ def language_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(0.5 * counts / counts.sum(axis=2, keepdims=True) + 0.5 * near[None])
 
 
+def letters_of(sign: str) -> str:
+    return sign if "a" <= sign <= "z" else STANDS_FOR.get(sign, "")
+
+
+def split_words(lowered: str) -> tuple[set[str], set[str]]:
+    """Distinct plain words, and words with signs that may stand for letters."""
+    words = set(lowered.split())
+    plain = {w for w in words if w.isalpha()}
+    disguised = set()
+    for word in words - plain:
+        bare = word.strip(EDGES)
+        if bare.isalpha():
+            plain.add(bare)
+            if word[0] not in STANDS_FOR and word[-1] not in STANDS_FOR:
+                continue
+        if not NUMBER.fullmatch(word):
+            disguised.add(word)
+    return plain, disguised
+
+
 class Restorer:
-    """Likeliest plain readings of disguised words under a language model."""
-
-    def __init__(self, model: np.ndarray, wanted: Container[str] = ()):
-        """``wanted`` are the squeezed words to look for inside runs of letters."""
-        self.model, self.wanted = model.tolist(), wanted
-        self.readings = lru_cache(maxsize=200_000)(self._readings)
-
-    def _readings(self, word: str) -> tuple[str, ...]:
-        """Viterbi search over the word's lattice; a state is the last two letters."""
-        states = {(0, 0): [(0.0, "")]}
-        for sign in word:
-            letters = sign if "a" <= sign <= "z" else STANDS_FOR.get(sign, "")
+    """Finds terms in texts, disguised ones too."""
+
+    def __init__(self, model: np.ndarray, terms: Iterable[str], own: Container[str] = ()):
+        """``own`` are doubled spellings that are words of their own."""
+        self.model, self.terms, self.own = model.tolist(), set(terms), own
+        # The trie: followers of each node, its last two letters, the term it ends.
+        self.next: list[dict[str, int]] = [{}]
+        self.last, self.ends = [(0, 0)], {}
+        usual = sorted(t for t in self.terms if len(t) >= SHORTEST_TERM and all("a" <= c <= "z" for c in t))
+        for term in usual:
+            self._add(term, term)
+        for term in usual:
+            if len(squeezed(term)) > SHORTEST_TERM:
+                self._add(squeezed(term), term)
+        self.whole_word = lru_cache(maxsize=200_000)(lambda word: self._search(word, {0, len(word)}))
+
+    def _add(self, spelling: str, term: str) -> None:
+        node = 0
+        for letter in spelling:
+            if letter not in self.next[node]:
+                self.next[node][letter] = len(self.next)
+                self.next.append({})
+                self.last.append((self.last[node][1], ord(letter) - 96))
+            node = self.next[node][letter]
+        self.ends.setdefault(node, term)
+
+    def _likeliest(self, signs: str) -> float:
+        """Score of the likeliest reading; a state is the last two letters."""
+        states = {(0, 0): 0.0}
+        for sign in signs:
+            letters, after = letters_of(sign), {}
             cost = 0.0 if letters == sign else -1.0
-            after: dict[tuple[int, int], list[tuple[float, str]]] = {}
-            for (a, b), paths in states.items():
+            for (a, b), score in states.items():
                 if sign in BETWEEN or not letters or (b and chr(96 + b) in letters):
-                    after.setdefault((a, b), []).extend((s - 1.0, w) for s, w in paths)
+                    after[a, b] = max(score - 1.0, after.get((a, b), -math.inf))
                 for letter in letters:
                     c = ord(letter) - 96
-                    step = self.model[a][b][c] + cost
-                    after.setdefault((b, c), []).extend((s + step, w + letter) for s, w in paths)
-            states = {k: sorted(set(v), reverse=True)[:READINGS] for k, v in after.items()}
-        ends = [(s + self.model[a][b][0], w) for (a, b), paths in states.items() for s, w in paths]
-        return tuple(dict.fromkeys(w for _, w in sorted(ends, reverse=True)[: 2 * READINGS]))
-
-    def terms(self, text: str | None) -> tuple[set[str], set[str]]:
-        """Distinct plain words, and readings of the disguised ones."""
-        lowered = (text or "").lower()
-        words = set(lowered.split())
-        plain = {w for w in words if w.isalpha()}
-        read: set[str] = set()
-        for word in words - plain:
-            bare = word.strip(EDGES)
-            if bare.isalpha():
-                plain.add(bare)
-                # Signs at the ends may be letters, but long runs are decoration.
-                if len(word) > len(bare) + 2 or word[0] not in STANDS_FOR and word[-1] not in STANDS_FOR:
-                    continue
-            self._read(word, read)
-        letters = np.frombuffer(lowered.encode(), np.uint8)
-        if ((letters[2:] == letters[1:-1]) & (letters[1:-1] == letters[:-2]) & (letters[2:] >= ord("a"))).any():
-            for word in [w for w in plain if DRAWN_OUT.search(w)]:
-                self._read(word, read)
-        if sum(len(w) == 1 for w in words) > 1:
-            for spaced in SPACED.finditer(lowered):
-                run = "".join(spaced[0].split())
-                self._read(run, read)
-                self._read_run(run, read)
-        return plain, read
-
-    def _breaks(self, letters: str) -> list[int]:
-        """Places in a run of letters where a word may begin or end."""
-        m, c = self.model, [0, 0, *(ord(x) - 96 for x in letters), 0]
-        odds = lambda a, b, x, y: m[a][b][0] + m[b][0][x] + m[0][x][y] - m[a][b][x] - m[b][x][y]
-        inside = [i for i in range(1, len(letters)) if odds(*c[i : i + 4]) > UNLIKELY_BREAK]
-        return [0, *inside, len(letters)]
-
-    def _read_run(self, run: str, into: set[str]) -> None:
-        """Wanted words in a run of letters of any length, read in overlapping parts."""
-        run = re.sub(r"(.)\1{2,}", r"\1\1", run)
-        for at in range(0, max(1, len(run) - RUN_PART // 2), RUN_PART // 2):
-            part = run[at : at + RUN_PART]
-            if sum("a" <= c <= "z" for c in part) * 3 < len(part):
+                    after[b, c] = max(score + self.model[a][b][c] + cost, after.get((b, c), -math.inf))
+            states = after
+        return max(score + self.model[a][b][0] for (a, b), score in states.items())
+
+    def _search(self, signs: str, edges: Container[int]) -> frozenset[str]:
+        """Terms that signs between two ``edges`` can stand for; a state is a node of the trie."""
+        states: dict[int, tuple[float, int]] = {}
+        found: dict[tuple[str, int], tuple[int, float]] = {}
+        for i, sign in enumerate(signs):
+            if i in edges:
+                states[0] = (0.0, i)
+            elif not states:
                 continue
-            for letters in self.readings(part):
-                places = self._breaks(letters)
-                # The ends of a part are edges of words only at the ends of the run.
-                places = places[at > 0 : len(places) - (at + RUN_PART < len(run))]
-                words = (letters[a:b] for i, a in enumerate(places) for b in places[i + 1 : i + 1 + LONGEST_WORD] if 2 < b - a <= LONGEST_WORD)
-                into.update(w for w in words if squeezed(w) in self.wanted)
+            letters, after = letters_of(sign), {}
+            cost = 0.0 if letters == sign else -1.0
+            for node, (score, start) in states.items():
+                a, b = self.last[node]
+                steps = [(node, -1.0)] if sign in BETWEEN or not letters or (b and chr(96 + b) in letters) else []
+                steps += [(self.next[node][x], self.model[a][b][ord(x) - 96] + cost) for x in letters if x in self.next[node]]
+                for to, step in steps:
+                    after[to] = max((score + step, start), after.get(to, (-math.inf, 0)))
+            states = after
+            if i + 1 in edges:
+                for node in states.keys() & self.ends.keys():
+                    (score, start), (a, b) = states[node], self.last[node]
+                    found.setdefault((self.ends[node], start), (i + 1, score + self.model[a][b][0]))
+        return frozenset(
+            term for (term, start), (end, score) in found.items() if score - self._likeliest(signs[start:end]) > UNLIKELY_READING
+        )
+
+    def _edges(self, run: str) -> set[int]:
+        """Places in a run of single letters where a word may begin or end."""
+        m = self.model
+        odds = lambda a, b, x, y: m[a][b][0] + m[b][0][x] + m[0][x][y] - m[a][b][x] - m[b][x][y]
+        codes = [[0], *([ord(x) - 96 for x in letters_of(sign)] or [0] for sign in run), [0]]
+        inside = (i for i in range(1, len(run)) if max(odds(*c) for c in product(*codes[i - 1 : i + 3])) > UNLIKELY_BREAK)
+        return {0, *inside, len(run)}
 
-    def _read(self, word: str, into: set[str]) -> None:
-        word = re.sub(r"(.)\1{2,}", r"\1\1", word).strip(".,;:?\"'")
-        if 2 < len(word) <= LONGEST_WORD and sum("a" <= c <= "z" for c in word) * 3 >= len(word):
-            into.update(self.readings(word))
+    def find(self, text: str | None) -> set[str]:
+        """The distinct terms of a text."""
+        lowered = (text or "").lower()
+        plain, disguised = split_words(lowered)
+        found = self.terms & plain
+        for word in [*disguised, *(w for w in plain - found if DOUBLED.search(w) and w not in self.own)]:
+            found |= self.whole_word(word)
+        for spaced in SPACED.finditer(lowered):
+            run = "".join(c for c in spaced[0] if letters_of(c))
+            found |= self._search(run, self._edges(run))
+        return found
 
 
 def squeezed(word: str) -> str:
-    """The word with doubled letters written once, as restored words have them."""
+    """The word with doubled letters written once."""
     return re.sub(r"(.)\1+", r"\1", word)
 
 
-def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000, evidence: float = 25.0) -> tuple[dict[str, float], float, float]:
-    """Weights of terms that mark toxic documents, and the log odds without any.
+def learn_terms(labelled: DataFrame, evidence: float = 25.0) -> tuple[dict[str, float], set[str], float, float]:
+    """Weights of terms that mark toxic documents, clean words that differ from
+    these in doubled letters only, and the log odds with no evidence and with no term.
 
     ``labelled`` has ``text`` and ``toxic``. A term needs a likelihood-ratio
     statistic over ``evidence``, which chance words do not reach. A document
@@ -165,28 +202,29 @@ def learn_terms(labelled: DataFrame, model: np.ndarray, most_terms: int = 5_000,
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model)
         for batch in batches:
-            found = [(w, t) for x, t in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True) for w in restorer.terms(x)[0]]
+            rows = zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True)
+            found = [(w, t) for x, t in rows for w in split_words((x or "").lower())[0]]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32())], ["term", "toxic"])
 
     total = labelled.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     bad, good = total["bad"], total["good"]
     if not bad or not good:
-        return {}, -math.inf, -math.inf
-    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(terms, "term string, toxic int").groupBy("term").agg(
-        F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")
-    )
+        return {}, set(), -math.inf, -math.inf
+    seen = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(terms, "term string, toxic int")
+    counted = stage(seen.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")), "labelled-words")
     n, row = bad + good, F.col("a") + F.col("b")
     part = lambda seen, size: F.when(seen > 0, seen * F.log(seen * n / (row * size))).otherwise(0.0)
     strength = 2 * (part(F.col("a"), bad) + part(F.col("b"), good))
     marked = counted.where(F.col("a") * good > F.col("b") * bad).withColumn("strength", strength).where(F.col("strength") > evidence)
     weights, prior, without = {}, math.log(bad / good), 0.0
-    for r in marked.orderBy(F.desc("strength"), "term").limit(most_terms).collect():
+    for r in marked.collect():
         p, q = (r["a"] + 0.5) / (bad + 1), (r["b"] + 0.5) / (good + 1)
         weights[r["term"]] = math.log(p / q)
         without = min(without, math.log((1 - p) / (1 - q)))
-    return weights, prior, prior + without
+    alike = F.regexp_replace("term", r"(.)\1+", "$1").isin(sorted({squeezed(w) for w in weights}))
+    own = {r["term"] for r in counted.where((F.col("b") > 0) & alike).select("term").collect()} - weights.keys()
+    return weights, own, prior, prior + without
 
 
 def score_toxicity(
@@ -202,17 +240,15 @@ def score_toxicity(
     share = min(1.0, sample_rows / max(1, labels.count()))
     picked = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)))
     model = language_model(docs, text)
-    weights, prior, without = learn_terms(rows.where("not held_out").join(picked, "id").select("text", "toxic"), model)
-    read_as = {squeezed(w): w for w in weights}
+    weights, own, prior, without = learn_terms(rows.where("not held_out").join(picked, "id").select("text", "toxic"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model, read_as)
+        restorer = Restorer(model, weights, own)
         for batch in batches:
             scores = []
             for value in batch.column("text"):
-                plain, read = restorer.terms(value.as_py())
-                found = weights.keys() & plain | {read_as[w] for w in map(squeezed, read) if w in read_as}
-                odds = prior + sum(weights[w] for w in found) if found else without
+                found = restorer.find(value.as_py())
+                odds = prior + math.fsum(weights[w] for w in found) if found else without
                 scores.append(1 / (1 + math.exp(-max(-700.0, odds))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32())],
