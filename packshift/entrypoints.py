@@ -196,7 +196,7 @@ def request_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One nested transfer request per requested run that has lines."""
-    return nest_requests(_rows_for_runs(spark, folder)[1], POLICY.request_comment, POLICY)
+    return nest_requests(_rows_for_runs(spark, folder)[1], POLICY.request_comment)
 
 
 def request_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def request_outbox_insert(spark: SparkSession, folder: str) -> DataFrame:
     store = JobStore(spark, fresh_dir(spark, "outbox"))
     keys = _run_keys(spark, folder).where("has_prod")
     rows = runs.transfer_rows_for_runs(load_tables(spark, folder), keys, POLICY)
-    batch = nest_requests(rows, POLICY.request_comment, POLICY).withColumn(
+    batch = nest_requests(rows, POLICY.request_comment).withColumn(
         "batch_id", F.lit(job.default_batch_id(DEFAULT_NOW))
     )
     store.insert_requests(batch)
@@ -272,7 +272,7 @@ def request_delivery(spark: SparkSession, folder: str) -> DataFrame:
     store = JobStore(spark, fresh_dir(spark, "delivery"))
     keys = _run_keys(spark, folder).where("has_prod")
     rows = runs.transfer_rows_for_runs(load_tables(spark, folder), keys, POLICY)
-    batch = nest_requests(rows, POLICY.request_comment, POLICY).withColumn(
+    batch = nest_requests(rows, POLICY.request_comment).withColumn(
         "batch_id", F.lit(job.default_batch_id(DEFAULT_NOW))
     )
     store.insert_requests(batch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packshift.operators.ordering import request_order, number_rows
+from packshift.operators.ordering import case_free, number_rows, request_order
 from packshift.policy import Policy
 
 RUN_KEY = ["target_date", "from_whs", "to_whs"]
@@ -38,14 +38,14 @@ def request_lines(rows: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def build_requests(rows: DataFrame, comment: str, policy: Policy = Policy()) -> DataFrame:
+def build_requests(rows: DataFrame, comment: str) -> DataFrame:
     """One request document per run that has lines, from transfer rows.
 
-    A run's lines meet in its document anyway, so they are collected with their
-    sort keys, sorted there and numbered by place: one shuffle of the rows.
+    A run's lines meet in its document anyway, so they are collected there,
+    sorted and numbered by place: one shuffle of the rows. A line is its own sort
+    key in request order; the destination is left out, as a run has only one.
     """
-    order = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(request_order(policy).order)])
-    line = F.struct(order.alias("order"), "item_code", "quantity")
+    line = F.struct(case_free(F.col("item_code")).alias("item_key"), "doc_entry", "line_num", "item_code", "quantity")
     grouped = rows.where(F.col("quantity") > 0).groupBy(*RUN_KEY).agg(F.sort_array(F.collect_list(line)).alias("lines"))
     numbered = F.transform(
         "lines",

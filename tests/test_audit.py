@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-from packshift.operators import audit
+from pyspark.sql import functions as F
+
+from packshift.operators import audit, reports
 from packshift.plans import runs
 from packshift.plans.transfer import transfer_rows_by_route_day
+from packshift.policy import Policy
 from packshift.schemas import STORED_REQUEST, SYNC_STATE, TRANSFER_RUNS
 from support import make_frame, make_tables
 
@@ -90,3 +94,32 @@ def test_start_report_warns_of_unusable_dates_only(spark):
     assert [r.date_warning for r in report] == [False, False, True, False, True]
     yesterday = date(2026, 3, 1)  # half past midnight on 2 March in Oslo
     assert [r.receipt_date for r in report] == [yesterday] * 3 + [date(2026, 2, 26), yesterday]
+
+
+def test_lines_are_bound_to_every_run_of_their_day_and_source(spark):
+    keys = spark.createDataFrame(
+        [(DAY, "999", "221"), (DAY, "999", "300"), (DAY, "100", "221"), (date(2026, 3, 3), "999", "221")],
+        "target_date date, from_whs string, to_whs string",
+    )
+    bound = runs.bind_runs(receipts(spark, [8, None]), keys).collect()
+    got = sorted(((r.to_whs, r.line_num, r.quantity) for r in bound), key=lambda r: r[:2])
+    assert got == [("221", 0, Decimal(8)), ("221", 1, None), ("300", 0, Decimal(8)), ("300", 1, None)]
+    assert {(r.target_date, r.from_whs, r.doc_entry, r.item_code) for r in bound} == {(DAY, "999", 1, "A")}
+
+
+def test_unusable_run_dates_are_listed_with_the_day_used(spark):
+    rows = [{"run_id": n, "date_from": text, "mode": "prod"} for n, text in enumerate(["2026-02-26", "26.02.2026", None])]
+    listed = runs.invalid_run_dates(make_frame(spark, TRANSFER_RUNS, rows), "2026-03-03T12:00:00Z").collect()
+    assert {tuple(r) for r in listed} == {(1, "26.02.2026", DAY, "prod"), (2, None, DAY, "prod")}
+
+
+def test_totals_and_late_receipts_of_runs(spark):
+    keys = spark.createDataFrame([(DAY, "999", "221"), (DAY, "100", "221")], "target_date date, from_whs string, to_whs string")
+    tables = receipts(spark, [8, 3, 0])  # half of each, rounded up to whole units: 4, 2 and nothing
+    totals = reports.transfer_totals_by_run(keys, runs.transfer_rows_for_runs(tables, keys)).collect()
+    assert {tuple(r)[1:] for r in totals} == {("999", "221", 2, 1, Decimal(6)), ("100", "221", 0, 0, Decimal(0))}
+    exported = tables.receipt_header.withColumn("exported_at", F.lit("2026-03-05 10:00:00").cast("timestamp"))
+    stamped = lambda at: keys.withColumn("written_at", F.lit(at).cast("timestamp"))
+    late = lambda at: [tuple(r)[1:] for r in reports.late_receipts(replace(tables, receipt_header=exported), stamped(at), Policy()).collect()]
+    assert late("2026-03-05 09:59:59") == [("999", "221", 1, 2, Decimal(6))]
+    assert late("2026-03-05 10:00:00") == []
