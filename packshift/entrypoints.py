@@ -24,7 +24,7 @@ from packshift.operators.requests import build_requests as nest_requests
 from packshift.operators.requests import request_json as serialize_requests
 from packshift.operators.requests import request_lines as number_request_lines
 from packshift.operators.requests import dry_run_summary as summarize_runs
-from packshift.plans import job, runs
+from packshift.plans import amends, history, job, runs
 from packshift.plans.transfer import receipt_lines
 from packshift.plans.transfer import transfer_rows as transfer_rows_for_day
 from packshift.plans.transfer import transfer_rows_all_dates as backfill_rows
@@ -34,12 +34,14 @@ from packshift.session import ensure_shared_dir, fresh_dir
 from packshift.sinks import ledger
 from packshift.sinks.delivery import AcceptingReceiver, deliver
 from packshift.sinks.store import JobStore
-from packshift.sources.tables import load_report, load_runs, load_stored_requests, load_sync_state, load_tables
+from packshift.sources.tables import load_report, load_runs, load_stored_requests, load_sync_state, load_tables, read_table
 from packshift.streaming import incremental, stream
 
 # Clock of the default daily job (UTC) and the receipt day it handles.
 DEFAULT_NOW = "2026-12-31T06:00:00Z"
 DEFAULT_DAY = "2026-12-30"
+# Clock of the start that brings the route up to date after an outage (UTC).
+CATCH_UP_NOW = "2027-01-01T05:00:00Z"
 POLICY = Policy()
 
 
@@ -136,6 +138,12 @@ def transfer_rows_half_up(spark: SparkSession, folder: str) -> DataFrame:
     return _backfill(spark, folder, POLICY.with_(narrowing="half_up"))
 
 
+def transfer_rows_at_old_percentages(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill with the percentages that applied on each receipt day."""
+    changes = [read_table(spark, folder, name) for name in ("item_change", "group_change")]
+    return history.transfer_rows_at_old_percentages(load_tables(spark, folder), *changes, POLICY)
+
+
 def transfer_records(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill rows as plain float records, as handed to request building."""
     return reports.transfer_records(_backfill(spark, folder))
@@ -246,6 +254,30 @@ def forced_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return _production(spark, folder, force=True)[1]
 
 
+def late_receipt_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Additional requests for receipts that came after their day's run; their lines."""
+    ensure_shared_dir(spark)
+    store = JobStore(spark, fresh_dir(spark, "late-receipts"))
+    return amends.send_late_receipts(
+        spark, load_tables(spark, folder), load_sync_state(spark, folder), store, DEFAULT_NOW, POLICY, receiver=AcceptingReceiver()
+    )
+
+
+def catch_up_run(spark: SparkSession, folder: str) -> DataFrame:
+    """After an outage: every receipt day on route 999 to 221, and what was done about it."""
+    ensure_shared_dir(spark)
+    return amends.catch_up(
+        spark,
+        load_tables(spark, folder),
+        load_sync_state(spark, folder),
+        load_stored_requests(spark, folder),
+        JobStore(spark, fresh_dir(spark, "catch-up")),
+        CATCH_UP_NOW,
+        POLICY,
+        receiver=AcceptingReceiver(),
+    )
+
+
 def run_ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows a production run appends, one per created or empty run."""
     store, _ = _production(spark, folder)

@@ -153,6 +153,11 @@ def format_stamp(now_utc: Column, zone: str) -> Column:
     return F.date_format(local_wall_clock(now_utc, zone), _STAMP_FORMAT)
 
 
+def utc_wall_clock_to_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ holding UTC wall-clock time as a TIMESTAMP (instant)."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts).cast("timestamp")
+
+
 def instant_to_utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP (instant) as TIMESTAMP_NTZ UTC wall clock, whatever the session zone."""
     return F.to_timestamp_ntz(F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS"))

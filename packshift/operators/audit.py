@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from packshift.operators.allocation import lookup_sizes
 from packshift.operators.joins import join_lookup
 from packshift.plans.runs import RUN_KEY, transfer_rows_for_runs
-from packshift.plans.transfer import apply_rules, moves, receipt_lines
+from packshift.plans.transfer import apply_rules, moves, receipt_lines, within_keys
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
@@ -81,7 +81,8 @@ def source_shortages(stored: DataFrame, tables: Tables) -> DataFrame:
     days = stored.select(F.col("target_date").alias("create_date")).distinct()
     headers = tables.receipt_header.select("doc_entry", "create_date").join(days, "create_date", "left_semi")
     received = (
-        tables.receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code")
+        within_keys(tables, headers)
+        .receipt_line.select("doc_entry", "line_num", "item_code", "quantity", "whs_code")
         .join(headers, "doc_entry")
         .dropDuplicates(["doc_entry", "line_num"])
         .groupBy(F.col("create_date").alias("target_date"), F.col("whs_code").alias("from_whs"), "item_code")

@@ -7,12 +7,14 @@ item or a busy day costs one row per task, not one task for all its lines.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packshift.operators.allocation import LookupSizes, item_profile, lookup_sizes
 from packshift.plans.runs import bind_runs, run_headers
-from packshift.plans.transfer import apply_rules, moves, receipt_lines
+from packshift.plans.transfer import apply_rules, moves, receipt_lines, to_transfer_rows, within_keys
 from packshift.policy import Policy
 from packshift.sources.tables import Tables
 
@@ -250,18 +252,29 @@ def item_transfer_totals(rows: DataFrame) -> DataFrame:
 
 
 
-def late_receipts(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFrame:
-    """Per stamped run, transfer rows whose receipt reached the extract after
-    the run's last stamp (``stamped`` has RUN_KEY and written_at): what a
-    rerun would add. Runs without late lines do not appear."""
+def late_transfer_rows(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFrame:
+    """Transfer rows whose receipt reached the extract after their run's last
+    stamp (``stamped`` has RUN_KEY and written_at), with target_date.
+
+    Receipts exported before any stamp of their day are left out first, so only
+    lines near late receipts are read.
+    """
     keys = stamped.select(*RUN_KEY)
+    first = stamped.groupBy(F.col("target_date").alias("create_date")).agg(F.min("written_at").alias("first_stamp"))
+    headers = tables.receipt_header.join(first, "create_date").where("exported_at > first_stamp")
+    tables = replace(tables, receipt_header=headers)
     sizes = lookup_sizes(tables, policy, keys, run_headers(tables, keys))
-    bound = bind_runs(tables, keys, sizes.runs, header_cols=["exported_at"], headers_small=sizes.headers)
-    rounded = apply_rules(bound, tables, policy, sizes)
-    moved = rounded.where(moves())
-    late = moved.join(stamped.select(*RUN_KEY, "written_at"), RUN_KEY).where(
-        F.col("exported_at") > F.col("written_at")
-    )
+    needed = within_keys(tables, run_headers(tables, keys, sizes.runs))
+    bound = bind_runs(needed, keys, sizes.runs, header_cols=["exported_at"], headers_small=sizes.headers)
+    late = bound.join(stamped.select(*RUN_KEY, "written_at"), RUN_KEY).where("exported_at > written_at")
+    rounded = apply_rules(late.drop("exported_at", "written_at"), tables, policy, sizes)
+    return to_transfer_rows(rounded, F.col("from_whs"), F.col("to_whs"), policy, keep=["target_date"])
+
+
+def late_receipts(tables: Tables, stamped: DataFrame, policy: Policy) -> DataFrame:
+    """Per stamped run, how much its late transfer rows are: what a rerun would
+    add. Runs without late lines do not appear."""
+    late = late_transfer_rows(tables, stamped, policy)
     return late.groupBy(*RUN_KEY).agg(
         F.count_distinct("doc_entry").cast("long").alias("late_receipts"),
         F.count(F.lit(1)).cast("long").alias("late_lines"),

@@ -120,8 +120,14 @@ def apply_rules(
         joined = joined.withColumn("item_found", F.coalesce(F.col("item_found"), F.lit(False))).withColumn(
             "group_found", F.coalesce(F.col("group_found"), F.lit(False))
         )
+    return with_quantities(joined, policy)
+
+
+def with_quantities(lines: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Evaluate allocation and pack rounding on lines that have their factor,
+    inner_pack and outer_pack."""
     received, calc = allocated(F.col("quantity"), F.col("factor"), policy)
-    with_calc = joined.withColumn("received_qty", received).withColumn(
+    with_calc = lines.withColumn("received_qty", received).withColumn(
         "calc_qty", F.when(F.col("factor") > 0, calc)
     )
     quantity, rule = pack_rounding(F.col("calc_qty"), F.col("inner_pack"), F.col("outer_pack"), policy)

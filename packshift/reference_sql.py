@@ -109,6 +109,69 @@ TRANSFER_ROWS_README_RULE = _rule_stages(zero_override="exclude") + f"SELECT tar
 
 TRANSFER_ROWS_HALF_UP = _rule_stages(narrowing="half_up") + f"SELECT target_date, {_TRANSFER_COLUMNS} FROM transfer"
 
+# Settings of each receipt day: the last change before its end, else the first ever.
+_SETTINGS_THEN = """
+SELECT DISTINCT ON (c.{key}, d.create_date) c.*, d.create_date
+FROM {table} c, (SELECT DISTINCT create_date, timezone('Europe/Oslo', CAST(create_date + 1 AS TIMESTAMP)) AS day_end FROM receipt_header) d
+ORDER BY c.{key}, d.create_date, c.changed_at >= d.day_end,
+         CASE WHEN c.changed_at < d.day_end THEN -epoch_us(c.changed_at) ELSE epoch_us(c.changed_at) END, c.change_id DESC
+"""
+
+TRANSFER_ROWS_AT_OLD_PERCENTAGES = (
+    TRANSFER_ROWS_ALL_DATES.replace(
+        "WITH lines AS",
+        f"WITH item_then AS ({_SETTINGS_THEN.format(key='item_code', table='item_change')}), "
+        f"group_then AS ({_SETTINGS_THEN.format(key='group_code', table='group_change')}), lines AS",
+    )
+    .replace("SELECT i.item_code, i.override_pct", "SELECT i.item_code, i.create_date, i.override_pct")
+    .replace("FROM item i", "FROM (SELECT * FROM item_then WHERE change_type <> 'D') i")
+    .replace("JOIN item_group g ON", "JOIN group_then g ON g.create_date = i.create_date AND")
+    .replace("JOIN profile pr ON", "JOIN profile pr ON pr.create_date = l.create_date AND")
+)
+
+LATE_RECEIPT_REQUESTS = RULE_STAGES + """
+, stamps AS (
+    SELECT target_date, from_whs, to_whs, MAX(written_at) AS stamped_at FROM sync_state GROUP BY ALL
+)
+SELECT s.target_date, s.from_whs, s.to_whs,
+       ROW_NUMBER() OVER (PARTITION BY s.target_date, s.from_whs, s.to_whs
+                          ORDER BY upper(r.item_code), r.doc_entry, r.line_num, r.item_code, r.qty) - 1 AS "LineNum",
+       r.item_code AS "ItemCode", CAST(r.qty AS DOUBLE) AS "Quantity",
+       s.from_whs AS "FromWarehouseCode", s.to_whs AS "WarehouseCode"
+FROM rounded r
+JOIN stamps s ON s.target_date = r.create_date AND s.from_whs = r.whs_code
+WHERE r.qty > 0 AND r.exported_at > s.stamped_at
+"""
+
+CATCH_UP_RUN = RULE_STAGES + f"""
+, stamped AS (
+    SELECT DISTINCT target_date FROM sync_state WHERE from_whs = '{SOURCE}' AND to_whs = '{DESTINATION}'
+), sending AS (
+    SELECT target_date, created_at,
+           SUM(COALESCE(len(list_filter(lines, lambda x: x.item_code IS NOT NULL)), 0)) AS named
+    FROM stored_request
+    WHERE from_whs = '{SOURCE}' AND to_whs = '{DESTINATION}'
+    GROUP BY ALL
+), held AS (
+    SELECT target_date, arg_max(named, created_at) AS named FROM sending GROUP BY ALL
+), moved AS (
+    SELECT target_date, COUNT(*) AS n FROM transfer GROUP BY ALL
+), days AS (
+    SELECT DISTINCT create_date AS target_date
+    FROM receipt_header
+    WHERE create_date BETWEEN (SELECT MIN(target_date) FROM stamped) AND DATE '2026-12-31'
+)
+SELECT d.target_date,
+       CASE WHEN s.target_date IS NOT NULL THEN 'done' WHEN h.target_date IS NOT NULL THEN 'recovered'
+            WHEN m.n > 0 THEN 'created' ELSE 'empty' END AS action,
+       CASE WHEN s.target_date IS NOT NULL THEN 0 WHEN h.target_date IS NOT NULL THEN h.named
+            ELSE COALESCE(m.n, 0) END AS line_count
+FROM days d
+LEFT JOIN stamped s ON s.target_date = d.target_date
+LEFT JOIN held h ON h.target_date = d.target_date
+LEFT JOIN moved m ON m.target_date = d.target_date
+"""
+
 TRANSFER_RECORDS = RULE_STAGES + """
 SELECT target_date, item_code AS "ItemCode", CAST(quantity AS DOUBLE) AS "Quantity",
        from_whs AS "FromWarehouseCode", to_whs AS "WarehouseCode",
@@ -508,6 +571,9 @@ BY_JOB = {
     "transfer_rows_all_dates": TRANSFER_ROWS_ALL_DATES,
     "transfer_rows_readme_rule": TRANSFER_ROWS_README_RULE,
     "transfer_rows_half_up": TRANSFER_ROWS_HALF_UP,
+    "transfer_rows_at_old_percentages": TRANSFER_ROWS_AT_OLD_PERCENTAGES,
+    "late_receipt_requests": LATE_RECEIPT_REQUESTS,
+    "catch_up_run": CATCH_UP_RUN,
     "transfer_records": TRANSFER_RECORDS,
     "sort_source_order": SORT_SOURCE_ORDER,
     "sort_request_order": SORT_REQUEST_ORDER,

@@ -131,6 +131,23 @@ STORED_REQUEST = _schema(
     ),
 )
 
+# Change logs: an item's or a group's settings after each change.
+ITEM_CHANGE = _schema(
+    ("change_id", LongType()),
+    ("item_code", StringType()),
+    ("changed_at", TimestampType()),
+    ("change_type", StringType()),
+    ("group_code", IntegerType()),
+    ("override_pct", MEASURE),
+)
+
+GROUP_CHANGE = _schema(
+    ("change_id", LongType()),
+    ("group_code", IntegerType()),
+    ("changed_at", TimestampType()),
+    ("markup_pct", MEASURE),
+)
+
 # The seven tables the transfer query reads, in load order.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "receipt_header": RECEIPT_HEADER,
@@ -149,6 +166,8 @@ RUN_SCHEMAS: dict[str, StructType] = {
     "stored_request": STORED_REQUEST,
 }
 
+CHANGE_SCHEMAS: dict[str, StructType] = {"item_change": ITEM_CHANGE, "group_change": GROUP_CHANGE}
+
 REQUEST_LINE = StructType(
     [
         StructField("LineNum", IntegerType(), True),

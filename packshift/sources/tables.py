@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packshift.schemas import INPUT_SCHEMAS, RUN_SCHEMAS
+from packshift.schemas import CHANGE_SCHEMAS, INPUT_SCHEMAS, RUN_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -45,7 +45,8 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table; its stored schema is checked at every load."""
-    return check_schema(spark.read.parquet(table_path(folder, table)), {**INPUT_SCHEMAS, **RUN_SCHEMAS}[table], table)
+    declared = {**INPUT_SCHEMAS, **RUN_SCHEMAS, **CHANGE_SCHEMAS}[table]
+    return check_schema(spark.read.parquet(table_path(folder, table)), declared, table)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,8 @@ TABLES = [
     "transfer_runs",
     "sync_state",
     "stored_request",
+    "item_change",
+    "group_change",
 ]
 
 
