@@ -30,23 +30,26 @@ from packshift.session import ship_package
 
 # A-Z become lower case, marks that no phrase crosses a line feed, tabs a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
-# The trie holds at most so many phrases, nominated by about so many documents.
+# The trie holds at most so many phrases, nominated by about so many pieces of text.
 # Both change only how much is added up outside it.
 TRIE_PHRASES = 1 << 16
-NOMINATORS = 20_000
+NOMINATORS = 160_000
 # Bits of a sketch, in words of 64. One that fills up lets more candidates
 # through; their counts decide in any case.
 SKETCH_WORDS = 1 << 20
-# Texts whose words a task holds together, and text positions it looks at together.
+# Texts that are encoded together, and text positions a task looks at together.
 TEXTS = 2000
 SLICE = 1 << 19
+# Words of a stored row, up to the next mark. Spark hands rows to Python in batches
+# of a fixed number, so short rows bound a batch's memory however long the texts are.
+PIECE = 64
 BREAK = np.int64(0)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of each text, with ``BREAK`` at marks and at its end; after
-    a few of them, one row with the distinct words in these and how often they occur."""
+    """The word hashes of the texts, with ``BREAK`` at marks and text ends, in pieces that
+    end there; after a few texts, one row with their distinct words and how often these occur."""
     kind = pa.struct([("hash", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
     names = ["words", "seen"]
     for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
@@ -61,9 +64,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = np.fromiter(map(hashes.__getitem__, words), np.int64, len(words))
             texts.append(codes[codes >= 0])
         flat = np.concatenate([*texts, np.empty(0, np.int64)])
-        ends = np.cumsum([0, *map(len, texts)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([lists, pa.nulls(len(texts), pa.list_(kind))], names)
+        lists = pa.ListArray.from_arrays(pa.array(piece_ends(flat)), pa.array(flat))
+        yield pa.RecordBatch.from_arrays([lists, pa.nulls(len(lists), pa.list_(kind))], names)
         kinds, counts = np.unique(flat, return_counts=True)
         seen = [(h, lang, w.decode()) for lang, hashes in known.items() for w, h in hashes.items() if h > 0]
         hashes, langs, words = zip(*seen, strict=True) if seen else ((), (), ())
@@ -73,6 +75,26 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.list_(pa.int64())), table], names)
 
 
+def piece_ends(words: np.ndarray) -> np.ndarray:
+    """0 and the ends of pieces of about ``PIECE`` words, each behind a ``BREAK``."""
+    breaks = np.flatnonzero(words == BREAK) + 1
+    chosen = np.unique(np.searchsorted(breaks, np.arange(PIECE, len(words) + PIECE, PIECE)))
+    return np.concatenate([[0], breaks[np.unique(np.minimum(chosen, len(breaks) - 1))]]).astype(np.int32)
+
+
+def together(batches: Iterator[pa.RecordBatch], least: int = SLICE) -> Iterator[np.ndarray]:
+    """The words of so many batches at a time that there are ``least`` or more."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column("words").flatten().to_numpy())
+        size += len(held[-1])
+        if size >= least:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def phrase_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of each row of word hashes."""
     out = np.zeros(len(words), np.uint64)
@@ -173,8 +195,7 @@ def _count(length: int, trie: Trie, sketch: np.ndarray):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.zeros(len(trie.base), np.int64)
-        for batch in batches:
-            flat = batch.column("words").flatten().to_numpy()
+        for flat in together(batches):
             for start in range(0, len(flat) - length + 1, SLICE):
                 words = flat[start : start + SLICE + length - 1]
                 at, states = trie.reach(words, length)

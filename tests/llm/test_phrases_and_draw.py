@@ -11,10 +11,11 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import VOCABULARY, WORD, documents, null_first, prose
 
-from packshift.llm.collocations import build_trie, mine_collocations
+from packshift.llm.collocations import BREAK, PIECE, _encode, build_trie, mine_collocations
 from packshift.llm.importance import draw_by_importance
 from packshift.llm.passage_dedup import remove_shared_passages
 
@@ -95,6 +96,14 @@ def test_collocations_are_counted_exactly_inside_and_outside_the_trie(spark, doc
     assert {tuple(r) for r in got.collect()} == plain_collocations(ROWS + chatter, 10, best)
 
 
+def test_long_texts_are_stored_in_short_rows_that_end_at_marks():
+    texts = [", ".join(f"w{i} x{i % 7}" for i in range(n)) for n in (5000, 0, 3)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": texts})
+    rows = [row for out in _encode([batch]) for row in out.column("words").to_pylist() if row is not None]
+    assert max(map(len, rows)) <= PIECE + 3 and all(row[-1] == BREAK for row in rows)
+    assert sum(word != BREAK for row in rows for word in row) == 2 * 5003
+
+
 def test_a_trie_reaches_its_phrases_and_no_others():
     rng = np.random.default_rng(2)
     alphabet = rng.integers(1, 1 << 62, 500)
