@@ -4,7 +4,8 @@ Each run handles the receipts exported after the last recorded cut-off, up to
 its own, and appends their transfer rows tagged ``new_in_run``. The start comes
 from what is stored, never from the caller's list of cut-offs, so a changed list
 neither skips nor repeats a receipt. The export-time window and the range of
-receipt keys in it reach the Parquet scans, so a run reads little beyond what is new.
+receipt keys in it reach the Parquet scans. Receipts exported late stretch that range
+over much of the table, so lines of other receipts are left out before any shuffle.
 
 Every run is safe to repeat. Its rows go into a folder of their own, and only the
 record written afterwards, with the run's cut-off, makes it count as done and its
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from packshift.operators.allocation import LookupSizes, lookup_sizes
+from packshift.operators.joins import mark_possible
 from packshift.plans.transfer import TRANSFER_COLUMNS, apply_rules, to_transfer_rows, within_keys
 from packshift.policy import Policy
 from packshift.sinks.runs import RunTables
@@ -62,6 +64,7 @@ def rows_exported_between(
     lines = within_keys(tables, header).receipt_line.where(F.col("whs_code") == F.lit(policy.source_whs)).select(
         "doc_entry", "line_num", "item_code", "quantity"
     )
+    lines = mark_possible(lines, header, "doc_entry", "maybe_new").where("maybe_new").drop("maybe_new")
     rounded = apply_rules(lines.join(header, "doc_entry"), tables, policy, sizes or lookup_sizes(tables, policy))
     return to_transfer_rows(rounded, policy.source_whs, policy.destination_whs, policy, keep=["target_date"]).select(
         "target_date", *TRANSFER_COLUMNS
