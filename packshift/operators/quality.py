@@ -8,10 +8,12 @@ the transfer can never use and why, so they can be fixed at the source.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packshift.operators.joins import join_lookup, join_small
+from packshift.operators.joins import join_lookup, join_small, mark_possible
 from packshift.policy import Policy
 from packshift.schemas import RECEIPT_LINE
 from packshift.sources.tables import Tables
@@ -85,8 +87,21 @@ def judge_receipt_lines(
     The reason is the first that applies: no_header, no_item, no_group,
     null_quantity, non_positive_quantity; NULL for usable lines. Copies of a
     line are judged one by one.
+
+    Whole lines are wide and nearly all have a header, an item and a group. So the
+    few keys that lack one are found first, from keys alone, and only lines that may
+    have such a key are joined, and shuffled, to be told exactly.
     """
-    flagged = _flag_lines(tables, policy, item_small, group_small)
+    lines = tables.receipt_line
+    no_header = lines.select("doc_entry").distinct().join(tables.receipt_header, "doc_entry", "left_anti")
+    grouped = tables.item.join(tables.item_group, "group_code", "left_semi")
+    unusable = lines.select("item_code").distinct().join(grouped, "item_code", "left_anti")
+    marked = mark_possible(mark_possible(lines, no_header, "doc_entry", "maybe_no_header"), unusable, "item_code", "maybe_unusable")
+    doubtful = F.col("maybe_no_header") | F.col("maybe_unusable")
+    columns, found = [f.name for f in RECEIPT_LINE.fields], ["has_header", "has_item", "has_group"]
+    known = marked.where(~doubtful).select(*columns, *[F.lit(True).alias(name) for name in found])
+    looked_up = _flag_lines(replace(tables, receipt_line=marked.where(doubtful).select(*columns)), policy, item_small, group_small)
+    flagged = known.unionByName(looked_up)
     return flagged.select(*[f.name for f in RECEIPT_LINE.fields], _reason(_issue_flags()).alias("reason"))
 
 
