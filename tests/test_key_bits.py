@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from packshift import entrypoints
 from packshift.operators import quality
 from packshift.operators.joins import mark_possible
+from packshift.sinks.store import JobStore
 from packshift.sources.tables import load_tables
 
 
@@ -30,3 +32,15 @@ def test_only_lines_that_may_lack_something_are_looked_up(spark, sf0001, monkeyp
 
     monkeypatch.setattr(quality, "_flag_lines", watched)
     assert quality.judge_receipt_lines(tables).count() == tables.receipt_line.count() > 10 * looked_up[0] > 0
+
+
+def test_requests_are_built_once_for_both_merges(spark, sf0001, monkeypatch):
+    insert, read = JobStore.insert_requests, []
+
+    def watched(self, requests, per_batch=False):
+        read.extend(requests.inputFiles())
+        insert(self, requests, per_batch)
+
+    monkeypatch.setattr(JobStore, "insert_requests", watched)
+    assert entrypoints.request_outbox_insert(spark, sf0001).count() > 0
+    assert read and not [path for path in read if "receipt_line" in path]
